@@ -1,0 +1 @@
+"""Reference SQL, written for DuckDB, that states what some jobs return; tests compare the jobs with it."""

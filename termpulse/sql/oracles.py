@@ -1,0 +1,11 @@
+"""Loads the reference SQL files that sit beside this module, keyed by job name."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def by_query() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
