@@ -40,7 +40,7 @@ def split_words(text: Column | str) -> Column:
 
 def token_set(text: Column | str) -> Column:
     """Distinct tokens of a text, sorted by code point."""
-    return F.array_sort(F.array_distinct(split_words(text)))
+    return F.sort_array(F.array_distinct(split_words(text)))
 
 
 def split_sentences(text: Column | str) -> Column:

@@ -41,7 +41,7 @@ def co_mentions(mentions: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.first("score").alias("score")
     )
     per_post = per_term.groupBy("post_id", "received_at").agg(
-        F.array_sort(F.collect_list("term_id")).alias("terms"),
+        F.sort_array(F.collect_list("term_id")).alias("terms"),
         F.first("copies").alias("copies"),
         F.first("score").alias("score"),
     ).where(F.size("terms") > 1)

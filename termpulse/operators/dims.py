@@ -1,9 +1,9 @@
 """The two dimension tables, prepared for matching and scoring.
 
 Both are small and of fixed size in practice, but nothing here assumes it:
-each is counted before it is inlined into a plan (as hashed IN-sets) or
-broadcast, and a table over the bound takes the join-and-regroup path, which
-shuffles but has no size limit.
+each is inlined into a plan (as hashed IN-sets) or broadcast only after a
+bounded collect or a count shows it fits, and a table over the bound takes
+the join-and-regroup path, which shuffles but has no size limit.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ class Catalogue:
     """Terms plus their match tables.
 
     terms: term_id, display_name, synonyms, image_url, line_no (one row per term).
-    synonyms: synonym (lower-cased, white space normalised to single spaces),
+    synonyms: synonym (lower-cased, white space runs turned into one space),
       term_id, term_synonyms (all of the term's synonyms in that form),
       words (its word count). Unique on (synonym, term_id).
-    synonym_set: the distinct single-word synonyms when few enough to inline,
-      else None.
+    synonym_set: the distinct one-word synonyms when few enough to inline, else None.
+    phrase_set: all distinct synonyms, likewise.
     max_words: the largest word count of any synonym (for phrase matching).
     """
 
@@ -54,17 +54,24 @@ class Catalogue:
         synonyms = per_term.select(
             F.explode("term_synonyms").alias("synonym"), "term_id", "term_synonyms"
         ).withColumn("words", F.size(F.split("synonym", " ")))
-        stats = synonyms.agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("synonym").alias("distinct"),
-            F.coalesce(F.max("words"), F.lit(0)).alias("max_words"),
-        ).first()
-        synonym_set = phrase_set = None
-        if stats["distinct"] <= config.MAX_INLINE_WORDS:
-            rows = synonyms.select("synonym", "words").distinct().collect()
+        # One bounded collect: at most MAX_INLINE_WORDS + 1 distinct synonyms reach the driver.
+        bound = config.MAX_INLINE_WORDS
+        rows = (
+            synonyms.groupBy("synonym")
+            .agg(F.first("words").alias("words"), F.count("*").alias("n"))
+            .limit(bound + 1)
+            .collect()
+        )
+        if len(rows) <= bound:
             synonym_set = sorted(r["synonym"] for r in rows if r["words"] == 1)
             phrase_set = sorted(r["synonym"] for r in rows)
-        return cls(terms, synonyms, int(stats["rows"]), synonym_set, phrase_set, int(stats["max_words"]))
+            pair_rows = sum(r["n"] for r in rows)
+            max_words = max((r["words"] for r in rows), default=0)
+        else:
+            synonym_set = phrase_set = None
+            stats = synonyms.agg(F.count("*").alias("rows"), F.max("words").alias("max_words")).first()
+            pair_rows, max_words = int(stats["rows"]), int(stats["max_words"] or 0)
+        return cls(terms, synonyms, pair_rows, synonym_set, phrase_set, max_words)
 
     def match_table(self, phrases: bool = False) -> DataFrame:
         """Synonyms that can match: single words, or any phrase with ``phrases``."""
@@ -84,19 +91,28 @@ class Lexicon:
     """
 
     words: DataFrame
-    rows: int
     groups: list[tuple[int, list[str]]] | None
+    _rows: int | None = None
 
     @classmethod
     def build(cls, words: DataFrame) -> "Lexicon":
         usable = words.where(~F.col("word").rlike(ASCII_SPACE_CLASS) & (F.col("score") != 0))
-        stats = usable.agg(F.count("*").alias("n"), F.count_distinct("score").alias("values")).first()
+        # One bounded collect: at most MAX_INLINE_WORDS + 1 words reach the driver.
+        bound = config.MAX_INLINE_WORDS
+        rows = usable.select("word", "score").limit(bound + 1).collect()
+        by_value: dict[int, list[str]] = {}
+        for r in rows:
+            by_value.setdefault(int(r["score"]), []).append(r["word"])
         groups = None
-        if stats["n"] <= config.MAX_INLINE_WORDS and stats["values"] <= config.MAX_INLINE_SCORE_VALUES:
-            rows = usable.groupBy("score").agg(F.sort_array(F.collect_list("word")).alias("words")).collect()
-            groups = sorted((int(r["score"]), list(r["words"])) for r in rows)
-        total = words.count()
-        return cls(words.select("word", "score"), int(total), groups)
+        if len(rows) <= bound and len(by_value) <= config.MAX_INLINE_SCORE_VALUES:
+            groups = sorted((v, sorted(ws)) for v, ws in by_value.items())
+        return cls(words.select("word", "score"), groups)
+
+    @property
+    def rows(self) -> int:
+        if self._rows is None:
+            self._rows = self.words.count()
+        return self._rows
 
     def broadcast_words(self) -> DataFrame:
         return sized_broadcast(self.words, self.rows)

@@ -30,7 +30,7 @@ def feed_records(ratings: DataFrame, feed: str | None = None) -> DataFrame:
     rated term, so collecting it within its group is safe.
     """
     packed = ratings.groupBy("window_end").agg(
-        F.to_json(F.array_sort(F.collect_list(result_struct()))).alias("payload")
+        F.to_json(F.sort_array(F.collect_list(result_struct()))).alias("payload")
     )
     out = packed.select(
         F.unix_millis("window_end").alias("seq"), F.col("window_end").alias("emitted_at"), "payload"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termpulse.functions.text import clean_text, fold_case
+from termpulse.operators.once import with_columns_once
 
 
 def filter_language(posts: DataFrame, lang: str | None = "en") -> DataFrame:
@@ -19,7 +20,7 @@ def filter_language(posts: DataFrame, lang: str | None = "en") -> DataFrame:
 def cleaned(posts: DataFrame, case_fold: bool = False, out: str = "cleaned") -> DataFrame:
     """Add the cleaned text. With ``case_fold`` the text is lower-cased first."""
     text = fold_case("text") if case_fold else F.col("text")
-    return posts.withColumn(out, clean_text(text))
+    return with_columns_once(posts, **{out: clean_text(text)})
 
 
 def drop_empty(posts: DataFrame, lang: str | None = "en", case_fold: bool = False) -> DataFrame:
@@ -45,41 +46,33 @@ def keyword_filter(posts: DataFrame, keywords: list[str]) -> DataFrame:
 
 
 def contains_any(keywords: list[str]):
-    """A pandas UDF: does the text contain any of ``keywords``?"""
+    """A pandas UDF: does the text contain any of ``keywords``?
+
+    Self-contained, so executors need nothing but the automaton library: the
+    automaton is built once per deserialised copy of the function.
+    """
     kws = tuple(keywords)
+    built: list = []
 
     @F.pandas_udf("boolean")
     def _contains_any(texts: pd.Series) -> pd.Series:
-        automaton = _automaton(kws)
-        out = []
-        for t in texts:
-            if t is None:
-                out.append(None)
-                continue
-            hit = False
-            for _ in automaton.iter(t):
-                hit = True
-                break
-            out.append(hit)
-        return pd.Series(out, dtype="object")
-
-    return _contains_any
-
+        if not built:
+            import ahocorasick
 
-_AUTOMATA: dict = {}
+            a = ahocorasick.Automaton()
+            for k in kws:
+                a.add_word(k, k)
+            a.make_automaton()
+            built.append(a)
+        automaton = built[0]
 
+        def hit(t):
+            if t is None:
+                return None
+            for _ in automaton.iter(t):
+                return True
+            return False
 
-def _automaton(keywords: tuple[str, ...]):
-    """One automaton per keyword list and Python worker."""
-    key = hash(keywords)
-    a = _AUTOMATA.get(key)
-    if a is None:
-        import ahocorasick
+        return pd.Series([hit(t) for t in texts], dtype="object")
 
-        a = ahocorasick.Automaton()
-        for k in keywords:
-            a.add_word(k, k)
-        a.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = a
-    return a
+    return _contains_any

@@ -202,7 +202,7 @@ def snapshot(board: DataFrame, newer_than: int = 0) -> DataFrame:
         "band",
     )
     s = board.groupBy("feed").agg(
-        F.unix_millis(F.max("last_update")).alias("version"), F.array_sort(F.collect_list(entry)).alias("entries")
+        F.unix_millis(F.max("last_update")).alias("version"), F.sort_array(F.collect_list(entry)).alias("entries")
     )
     return s.where(F.col("version") > F.lit(newer_than))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from termpulse.functions.text import split_words
 from termpulse.operators.dims import Catalogue
+from termpulse.operators.once import with_columns_once
 
 
 def candidates(catalogue: Catalogue, tokens: Column, phrases: bool = False, words: Column | None = None) -> Column:
@@ -50,7 +51,7 @@ def ngrams(words: Column, max_n: int) -> Column:
 def with_candidates(posts: DataFrame, catalogue: Catalogue, phrases: bool = False) -> DataFrame:
     """Add ``_cand``: the post's tokens (or n-grams) that equal some synonym."""
     words = split_words("cleaned") if phrases else None
-    return posts.withColumn("_cand", candidates(catalogue, F.col("tokens"), phrases, words))
+    return with_columns_once(posts, _cand=candidates(catalogue, F.col("tokens"), phrases, words))
 
 
 def matching_rows(posts: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str = "text", out: st
     if text_col != "text":
         if "text" in cols:
             x = x.withColumnRenamed("text", "_own_text")
-        x = x.withColumn("text", F.col(text_col))
+        # Null-safe: the optimizer may evaluate this before filters that drop empty rows.
+        x = x.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
     scored = model.transform(x).withColumn(out, F.col("_prediction").cast("int"))
     if text_col != "text":
         scored = scored.drop("text")

@@ -20,39 +20,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termpulse.operators.dims import Lexicon
+from termpulse.operators.once import with_columns_once
 
 MODES = ("distinct_scores", "distinct_tokens")
 
 
 def score_expr(lexicon: Lexicon, tokens: Column, mode: str = "distinct_scores") -> Column:
-    """The score of a token set as one column expression (needs ``lexicon.groups``)."""
+    """The score of a token set as one column expression (needs ``lexicon.groups``).
+
+    One hashed IN-set probe per token keeps the known words (usually a
+    handful); only those are mapped to their values, by a CASE over the
+    per-value IN-sets, and summed.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     if lexicon.groups is None:
         raise ValueError("lexicon too large to inline; use score_posts")
-    terms = []
-    for value, words in lexicon.groups:
-        known = _member_of(words)
-        if mode == "distinct_scores":
-            terms.append(F.when(F.exists(tokens, known), F.lit(value)).otherwise(F.lit(0)).cast("bigint"))
-        else:
-            terms.append((F.lit(value) * F.size(F.filter(tokens, known))).cast("bigint"))
-    return reduce(lambda a, b: a + b, terms, F.lit(0).cast("bigint"))
+    if not lexicon.groups:
+        return F.lit(0).cast("bigint")
+    all_words = sorted(w for _, words in lexicon.groups for w in words)
+    known = F.filter(tokens, lambda t: t.isin(all_words))
+    values = F.transform(known, _value_of(lexicon.groups))
+    if mode == "distinct_scores":
+        values = F.array_distinct(values)
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
 
 
-def _member_of(words: list[str]):
-    """A one-argument predicate for higher-order functions: is the token one of ``words``?"""
+def _value_of(groups: list[tuple[int, list[str]]]):
+    """A one-argument function for higher-order functions: a known token's score."""
 
-    def member(t: Column) -> Column:
-        return t.isin(words)
+    def value(t: Column) -> Column:
+        expr = None
+        for v, words in groups:
+            expr = F.when(t.isin(words), F.lit(v)) if expr is None else expr.when(t.isin(words), F.lit(v))
+        return expr.otherwise(F.lit(0)).cast("bigint")
 
-    return member
+    return value
 
 
 def score_posts(posts: DataFrame, lexicon: Lexicon, mode: str = "distinct_scores", out: str = "score") -> DataFrame:
     """Add ``out`` (bigint) to posts carrying ``tokens``."""
     if lexicon.groups is not None:
-        return posts.withColumn(out, score_expr(lexicon, F.col("tokens"), mode))
+        return with_columns_once(posts, **{out: score_expr(lexicon, F.col("tokens"), mode)})
     # Unbounded lexicon: look tokens up with a join, then regroup by row.
     rows = posts.withColumn("_row", F.monotonically_increasing_id())
     hits = rows.select("_row", F.explode("tokens").alias("word")).join(lexicon.broadcast_words(), "word")

@@ -125,7 +125,7 @@ def normalize_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def synonym_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased synonyms shared by several terms, or containing white space (never a token)."""
     t = normalize_synonyms(spark, data_dir).select("term_id", F.explode("synonyms_lower").alias("synonym"))
-    g = t.groupBy("synonym").agg(F.array_sort(F.collect_set("term_id")).alias("term_ids"))
+    g = t.groupBy("synonym").agg(F.sort_array(F.collect_set("term_id")).alias("term_ids"))
     kind = F.when(F.size("term_ids") >= 2, "shared").when(F.col("synonym").rlike(ASCII_SPACE_CLASS), "unmatchable")
     return g.select("synonym", kind.alias("kind"), "term_ids").where(F.col("kind").isNotNull())
 

@@ -21,6 +21,7 @@ from termpulse.functions.text import token_set
 from termpulse.operators import matching
 from termpulse.operators.dims import Catalogue, Lexicon
 from termpulse.operators.filters import drop_empty
+from termpulse.operators.once import with_columns_once
 from termpulse.operators.scoring import score_posts
 from termpulse.sources.catalogue import parse_lexicon, parse_terms, read_lines
 from termpulse.sources.tables import table_path
@@ -60,7 +61,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, with_lexicon: bool = Tru
 
 def prepare(posts: DataFrame, lang: str | None = "en", options: MatchOptions = MatchOptions()) -> DataFrame:
     """Posts of the language with non-empty cleaned text, plus ``cleaned`` and ``tokens``."""
-    return drop_empty(posts, lang, options.case_fold).withColumn("tokens", token_set("cleaned"))
+    return with_columns_once(drop_empty(posts, lang, options.case_fold), tokens=token_set("cleaned"))
 
 
 def matched_posts(prepared: DataFrame, catalogue: Catalogue, options: MatchOptions = MatchOptions()) -> DataFrame:
