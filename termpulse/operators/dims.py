@@ -27,17 +27,20 @@ class Catalogue:
     """Terms plus their match tables.
 
     terms: term_id, display_name, synonyms, image_url, line_no (one row per term).
-    synonyms: synonym (lower-cased, white space runs turned into one space),
-      term_id, term_synonyms (all of the term's synonyms in that form),
-      words (its word count). Unique on (synonym, term_id).
-    synonym_set: the distinct one-word synonyms when few enough to inline, else None.
-    phrase_set: all distinct synonyms, likewise.
-    max_words: the largest word count of any synonym (for phrase matching).
+    words: synonym (lower-cased, exactly as written), term_id, term_synonyms
+      (all such synonyms of the term). Only synonyms without ASCII white
+      space are kept: no other can ever equal a token. Unique on (synonym, term_id).
+    phrases: synonym (lower-cased, split on white space runs and joined by one
+      space), term_id, term_synonyms, words (its word count), for phrase matching.
+    synonym_set / phrase_set: the distinct synonyms of each table when few
+      enough to inline, else None.
     """
 
     terms: DataFrame
-    synonyms: DataFrame
-    synonym_rows: int
+    words: DataFrame
+    phrases: DataFrame
+    word_rows: int
+    phrase_rows: int
     synonym_set: list[str] | None
     phrase_set: list[str] | None
     max_words: int
@@ -45,40 +48,44 @@ class Catalogue:
     @classmethod
     def build(cls, terms: DataFrame) -> "Catalogue":
         lower = F.transform("synonyms", lambda s: F.lower(s))
+        single = F.filter(lower, lambda s: (s != "") & ~s.rlike(ASCII_SPACE_CLASS))
         # The phrase form: words of the lower-cased synonym joined by one space.
         phrase = F.transform(lower, lambda s: F.array_join(F.array_remove(F.split(s, ASCII_SPACE_RUN, -1), ""), " "))
         per_term = terms.select(
             "term_id",
-            F.array_distinct(F.filter(phrase, lambda s: s != "")).alias("term_synonyms"),
+            F.array_distinct(single).alias("word_syns"),
+            F.array_distinct(F.filter(phrase, lambda s: s != "")).alias("phrase_syns"),
         )
-        synonyms = per_term.select(
-            F.explode("term_synonyms").alias("synonym"), "term_id", "term_synonyms"
-        ).withColumn("words", F.size(F.split("synonym", " ")))
-        # One bounded collect: at most MAX_INLINE_WORDS + 1 distinct synonyms reach the driver.
-        bound = config.MAX_INLINE_WORDS
-        rows = (
-            synonyms.groupBy("synonym")
-            .agg(F.first("words").alias("words"), F.count("*").alias("n"))
-            .limit(bound + 1)
-            .collect()
+        words = per_term.select(
+            F.explode("word_syns").alias("synonym"), "term_id", F.col("word_syns").alias("term_synonyms")
         )
-        if len(rows) <= bound:
-            synonym_set = sorted(r["synonym"] for r in rows if r["words"] == 1)
-            phrase_set = sorted(r["synonym"] for r in rows)
-            pair_rows = sum(r["n"] for r in rows)
-            max_words = max((r["words"] for r in rows), default=0)
-        else:
-            synonym_set = phrase_set = None
-            stats = synonyms.agg(F.count("*").alias("rows"), F.max("words").alias("max_words")).first()
-            pair_rows, max_words = int(stats["rows"]), int(stats["max_words"] or 0)
-        return cls(terms, synonyms, pair_rows, synonym_set, phrase_set, max_words)
+        phrases = per_term.select(
+            F.explode("phrase_syns").alias("synonym"), "term_id", F.col("phrase_syns").alias("term_synonyms")
+        ).withColumn("words", F.size(F.split("synonym", " ")))
+        word_set, word_rows, _ = _bounded_keys(words)
+        phrase_set, phrase_rows, max_words = _bounded_keys(phrases)
+        return cls(terms, words, phrases, word_rows, phrase_rows, word_set, phrase_set, max_words)
 
     def match_table(self, phrases: bool = False) -> DataFrame:
-        """Synonyms that can match: single words, or any phrase with ``phrases``."""
-        t = self.synonyms if phrases else self.synonyms.where(F.col("words") == 1)
-        if not phrases:
-            t = t.withColumn("term_synonyms", F.filter("term_synonyms", lambda s: ~s.contains(" ")))
-        return sized_broadcast(t, self.synonym_rows)
+        """The broadcast side of the match join: synonym, term_id, term_synonyms."""
+        if phrases:
+            return sized_broadcast(self.phrases.drop("words"), self.phrase_rows)
+        return sized_broadcast(self.words, self.word_rows)
+
+
+def _bounded_keys(table: DataFrame) -> tuple[list[str] | None, int, int]:
+    """(distinct synonyms or None if over the bound, row count, largest word count).
+
+    One bounded collect: at most MAX_INLINE_WORDS + 1 distinct synonyms reach the driver.
+    """
+    bound = config.MAX_INLINE_WORDS
+    counted = table.groupBy("synonym").agg(F.count("*").alias("n"))
+    rows = counted.limit(bound + 1).collect()
+    if len(rows) <= bound:
+        keys = sorted(r["synonym"] for r in rows)
+        return keys, sum(r["n"] for r in rows), max((len(k.split(" ")) for k in keys), default=0)
+    stats = table.agg(F.count("*").alias("rows"), F.max(F.size(F.split("synonym", " "))).alias("w")).first()
+    return None, int(stats["rows"]), int(stats["w"] or 0)
 
 
 @dataclass
