@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termpulse.functions.text import split_words
+from termpulse.functions.sets import sql_in
 from termpulse.operators.dims import Catalogue
 from termpulse.operators.once import with_columns_once
 
@@ -31,7 +32,12 @@ def candidates(catalogue: Catalogue, tokens: Column, phrases: bool = False, word
         return grams
     if not inline:
         return F.array().cast("array<string>")
-    return F.filter(grams, lambda t: t.isin(inline))
+    return _filter_by(grams, inline)
+
+
+def _filter_by(values: Column, keep: list[str]) -> Column:
+    """Elements of the array column ``values`` that are in ``keep`` (a hashed IN-set)."""
+    return F.call_function("filter", values, F.expr(f"t -> {sql_in('t', keep)}"))
 
 
 def ngrams(words: Column, max_n: int) -> Column:
@@ -50,8 +56,10 @@ def ngrams(words: Column, max_n: int) -> Column:
 
 def with_candidates(posts: DataFrame, catalogue: Catalogue, phrases: bool = False) -> DataFrame:
     """Add ``_cand``: the post's tokens (or n-grams) that equal some synonym."""
-    words = split_words("cleaned") if phrases else None
-    return with_columns_once(posts, _cand=candidates(catalogue, F.col("tokens"), phrases, words))
+    if not phrases:
+        return with_columns_once(posts, _cand=candidates(catalogue, F.col("tokens")))
+    x = with_columns_once(posts, _words=split_words("cleaned"))
+    return with_columns_once(x, _cand=candidates(catalogue, F.col("tokens"), True, F.col("_words"))).drop("_words")
 
 
 def matching_rows(posts: DataFrame) -> DataFrame:

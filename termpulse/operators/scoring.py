@@ -14,19 +14,18 @@ join-and-regroup path.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termpulse.functions.sets import sql_ident, sql_in
 from termpulse.operators.dims import Lexicon
 from termpulse.operators.once import with_columns_once
 
 MODES = ("distinct_scores", "distinct_tokens")
 
 
-def score_expr(lexicon: Lexicon, tokens: Column, mode: str = "distinct_scores") -> Column:
-    """The score of a token set as one column expression (needs ``lexicon.groups``).
+def score_expr(lexicon: Lexicon, tokens: str = "tokens", mode: str = "distinct_scores") -> Column:
+    """The score of the token-set column ``tokens`` as one expression (needs ``lexicon.groups``).
 
     One hashed IN-set probe per token keeps the known words (usually a
     handful); only those are mapped to their values, by a CASE over the
@@ -38,30 +37,19 @@ def score_expr(lexicon: Lexicon, tokens: Column, mode: str = "distinct_scores")
         raise ValueError("lexicon too large to inline; use score_posts")
     if not lexicon.groups:
         return F.lit(0).cast("bigint")
-    all_words = sorted(w for _, words in lexicon.groups for w in words)
-    known = F.filter(tokens, lambda t: t.isin(all_words))
-    values = F.transform(known, _value_of(lexicon.groups))
+    all_words = [w for _, words in lexicon.groups for w in words]
+    cases = " ".join(f"WHEN {sql_in('t', words)} THEN {int(v)}" for v, words in lexicon.groups)
+    known = f"filter({sql_ident(tokens)}, t -> {sql_in('t', all_words)})"
+    values = f"transform({known}, t -> CAST(CASE {cases} ELSE 0 END AS BIGINT))"
     if mode == "distinct_scores":
-        values = F.array_distinct(values)
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-
-
-def _value_of(groups: list[tuple[int, list[str]]]):
-    """A one-argument function for higher-order functions: a known token's score."""
-
-    def value(t: Column) -> Column:
-        expr = None
-        for v, words in groups:
-            expr = F.when(t.isin(words), F.lit(v)) if expr is None else expr.when(t.isin(words), F.lit(v))
-        return expr.otherwise(F.lit(0)).cast("bigint")
-
-    return value
+        values = f"array_distinct({values})"
+    return F.expr(f"aggregate({values}, CAST(0 AS BIGINT), (acc, v) -> acc + v)")
 
 
 def score_posts(posts: DataFrame, lexicon: Lexicon, mode: str = "distinct_scores", out: str = "score") -> DataFrame:
     """Add ``out`` (bigint) to posts carrying ``tokens``."""
     if lexicon.groups is not None:
-        return with_columns_once(posts, **{out: score_expr(lexicon, F.col("tokens"), mode)})
+        return with_columns_once(posts, **{out: score_expr(lexicon, "tokens", mode)})
     # Unbounded lexicon: look tokens up with a join, then regroup by row.
     rows = posts.withColumn("_row", F.monotonically_increasing_id())
     hits = rows.select("_row", F.explode("tokens").alias("word")).join(lexicon.broadcast_words(), "word")
