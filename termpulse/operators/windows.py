@@ -26,6 +26,10 @@ from termpulse.config import WindowSpec
 from termpulse.functions.rating import sigmoid_rating
 
 US = 1_000_000
+# Above this length/slide ratio, summing slide-sized panes first beats
+# expanding every mention into all of its windows (measured: at 5 windows per
+# mention the extra shuffle stage costs more than the expansion saves).
+PANE_MIN_RATIO = 8
 TOTAL_COLUMNS = ["window_start", "window_end", "term_id", "score_sum", "mentions"]
 
 
@@ -42,7 +46,7 @@ def window_totals(
     if slide > length:
         return _gapped(m, length, slide, time_col, keys)
     if panes is None:
-        panes = length % slide == 0 and length // slide > 1
+        panes = length % slide == 0 and length // slide > PANE_MIN_RATIO
     if panes and length % slide == 0:
         return _by_panes(m, length, slide, time_col, keys)
     w = F.window(time_col, f"{length} seconds", f"{slide} seconds")
@@ -82,35 +86,57 @@ def with_rating(totals: DataFrame) -> DataFrame:
     return totals.withColumn("rating", sigmoid_rating("score_sum", "mentions"))
 
 
-def per_row_watermark(
+def with_watermark_of(
     posts: DataFrame,
+    rows: DataFrame | None = None,
     lateness_s: int = config.ALLOWED_LATENESS_S,
     bucket_s: int = config.ARRIVAL_BUCKET_S,
     prior_max_ts: F.Column | None = None,
 ) -> DataFrame:
-    """Add ``watermark``: the largest ts of rows that arrived strictly earlier, minus the lateness.
-
-    Rows with a null ts neither get nor give a watermark. The running maximum
-    over arrival order is computed in two levels so that no single task sees
-    the whole table: rows are bucketed by arrival time, each bucket's
-    maximum is prefixed over the (few) buckets, and within a bucket a window
-    function ordered by arrival time finishes the job. ``prior_max_ts`` adds
-    a maximum carried over from earlier input, as a stream does.
+    """Add ``watermark`` to ``rows`` (default: the posts themselves), measured against ``posts``.
+
+    A row's watermark is the largest ts among posts that arrived strictly
+    before it (by ``received_at``), minus the lateness; posts with a null ts
+    neither get nor give one. ``rows`` must carry ``ts`` and ``received_at``
+    (mentions derived from the posts do).
+
+    The running maximum over arrival order never sees a whole post: only
+    (bucket, received_at, ts) of every post, plus the rows asked about, are
+    sorted. Posts are bucketed by arrival time; each bucket's maximum is
+    prefixed over the buckets (one small row per bucket), and within a bucket
+    a window ordered by arrival time finishes the job. ``prior_max_ts`` (epoch
+    microseconds) adds a maximum carried over from earlier input, as a stream
+    does.
     """
-    r = posts.where(F.col("ts").isNotNull())
-    r = r.withColumn("_ra", F.unix_micros("received_at")).withColumn("_tu", F.unix_micros("ts"))
-    r = r.withColumn("_b", F.floor(F.col("_ra") / F.lit(bucket_s * US)).cast("bigint"))
-    buckets = r.groupBy("_b").agg(F.max("_tu").alias("_bmax"))
-    prefix = buckets.withColumn(
-        "_before", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_b", "_before")
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_s * US)).cast("bigint")
+    narrow = posts.where(F.col("ts").isNotNull()).select(
+        bucket.alias("_b"), F.unix_micros("received_at").alias("_ra"), F.unix_micros("ts").alias("_tu")
+    )
+    target = posts if rows is None else rows
+    cols = target.columns
+    asked = target.where(F.col("ts").isNotNull()).select(
+        bucket.alias("_b"), F.unix_micros("received_at").alias("_ra"), F.lit(None).cast("bigint").alias("_tu"),
+        F.struct(*[F.col(c) for c in cols]).alias("_row"),
+    )
+    u = narrow.withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType)).unionByName(asked)
     within = Window.partitionBy("_b").orderBy("_ra").rangeBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("_in", F.max("_tu").over(within)).join(prefix, "_b")
+    u = u.withColumn("_in", F.max("_tu").over(within)).where(F.col("_row").isNotNull())
+    per_bucket = narrow.groupBy("_b").agg(F.max("_tu").alias("_bmax"))
+    # One row per arrival bucket: bounded by the time span, so one ordered partition is fine.
+    prefix = per_bucket.select(
+        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    )
+    j = u.join(prefix, "_b", "left")
     best = F.greatest(F.col("_in"), F.col("_before"))
     if prior_max_ts is not None:
         best = F.greatest(best, prior_max_ts)
     wm = F.timestamp_micros(best - F.lit(lateness_s * US))
-    return r.withColumn("watermark", wm).drop("_ra", "_tu", "_b", "_in", "_before")
+    return j.select("_row.*", wm.alias("watermark"))
+
+
+def per_row_watermark(posts: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **kw) -> DataFrame:
+    """Posts with a ts, plus their ``watermark``."""
+    return with_watermark_of(posts, None, lateness_s, **kw)
 
 
 def late_rows(posts: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **kw) -> DataFrame:
@@ -118,7 +144,12 @@ def late_rows(posts: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **k
     return per_row_watermark(posts, lateness_s, **kw).where(F.col("ts") < F.col("watermark"))
 
 
-def on_time_rows(posts: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **kw) -> DataFrame:
-    """Rows with a ts that is not late (rows with a null ts are dropped)."""
-    w = per_row_watermark(posts, lateness_s, **kw)
+def on_time(posts: DataFrame, rows: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **kw) -> DataFrame:
+    """The ``rows`` (derived from ``posts``, with ts and received_at) that are not late; null ts dropped."""
+    w = with_watermark_of(posts, rows, lateness_s, **kw)
     return w.where(F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark"))).drop("watermark")
+
+
+def on_time_rows(posts: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **kw) -> DataFrame:
+    """Posts with a ts that is not late."""
+    return on_time(posts, posts, lateness_s, **kw)

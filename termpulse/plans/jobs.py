@@ -290,7 +290,8 @@ def arrival_time_ratings(spark: SparkSession, data_dir: str, length_s: int = 40,
 
 
 def late_posts(spark: SparkSession, data_dir: str, lateness_s: int = config.ALLOWED_LATENESS_S) -> DataFrame:
-    return late_rows(posts(spark, data_dir), lateness_s).select("post_id", "ts", "received_at", "watermark")
+    narrow = posts(spark, data_dir).select("post_id", "ts", "received_at")
+    return late_rows(narrow, lateness_s).select("post_id", "ts", "received_at", "watermark")
 
 
 def enrich_terms(spark: SparkSession, data_dir: str) -> DataFrame:

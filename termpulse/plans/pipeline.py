@@ -48,8 +48,42 @@ def load_lexicon(spark: SparkSession, data_dir: str, keep: str = "last") -> tupl
     return parse_lexicon(read_lines(spark, table_path(data_dir, "lexicon_lines")), keep=keep)
 
 
+_LOADED: dict[tuple, Dimensions] = {}
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of a table, so a changed file is loaded again."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return (path, None, None)
+    summary = fs.getContentSummary(hpath)
+    return (path, fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount())
+
+
 def load_dimensions(spark: SparkSession, data_dir: str, with_lexicon: bool = True, keep: str = "last") -> Dimensions:
-    """Parse the catalogue and lexicon once; both are cached, being small and reused."""
+    """Parse the catalogue and lexicon once per session and file version.
+
+    Both tables are small and reused by every job of a session, so the parsed
+    tables stay cached and the inlined sets are kept; a changed file (new
+    modification time or size) is parsed again.
+    """
+    key = (
+        id(spark.sparkContext._jsc),
+        _file_stamp(spark, table_path(data_dir, "term_lines")),
+        _file_stamp(spark, table_path(data_dir, "lexicon_lines")),
+        keep,
+    )
+    hit = _LOADED.get(key)
+    if hit is None or (with_lexicon and hit.lexicon is None):
+        if len(_LOADED) > 16:
+            _LOADED.clear()
+        hit = _LOADED[key] = _load_dimensions(spark, data_dir, with_lexicon, keep)
+    return hit
+
+
+def _load_dimensions(spark: SparkSession, data_dir: str, with_lexicon: bool, keep: str) -> Dimensions:
     terms, tq = load_terms(spark, data_dir)
     catalogue = Catalogue.build(terms.cache())
     lexicon = lq = None

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termpulse import config
 from termpulse.config import MatchOptions, WindowSpec
 from termpulse.operators.feed import console_lines, feed_records
-from termpulse.operators.windows import US, on_time_rows, window_totals, with_rating
+from termpulse.operators.windows import on_time, window_totals, with_rating
 from termpulse.plans import pipeline
 from termpulse.session import new_run_dir
 from termpulse.sources.posts import read_posts
@@ -109,9 +109,10 @@ def start_rating_stream(
         try:
             prior = _prior_max(spark, layout, batch_id)
             prior_us = None if prior is None else F.lit(prior).cast("timestamp")
-            on_time = on_time_rows(batch, lateness_s, prior_max_ts=None if prior_us is None else F.unix_micros(prior_us))
-            m = pipeline.mentions(on_time, dims, "en", options, scorer)
-            store.write_batch(window_totals(m, spec), layout.partials, batch_id)
+            m = pipeline.mentions(batch, dims, "en", options, scorer)
+            carried = None if prior_us is None else F.unix_micros(prior_us)
+            kept = on_time(batch, m, lateness_s, prior_max_ts=carried)
+            store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
             batch_max = batch.agg(F.max("ts").alias("max_ts"))
             store.write_batch(batch_max, layout.max_ts, batch_id)
             new_max = store.read_batches(spark, layout.max_ts, MAX_TS, upto=batch_id).agg(F.max("max_ts")).first()[0]
