@@ -40,7 +40,13 @@ def held_out_rows(labeled: DataFrame) -> DataFrame:
     )
 
 
-def classifier_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
+# Hashed feature count. Naive Bayes spreads its smoothing over every feature, so
+# a very wide space flattens the model: on held-out labelled sentences 4,096
+# features scored 0.59 and 0.75 where 262,144 scored 0.50 and 0.51.
+NUM_FEATURES = 1 << 12
+
+
+def classifier_pipeline(num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{N}']+", toLowercase=True),
