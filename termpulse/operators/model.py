@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termpulse.functions.text import longest_sentence, split_sentences
+from termpulse.operators.once import with_columns_once
 
 LABELS = (0, 1, 2, 3, 4)
 # Sentences with sentence_id divisible by this are held out for evaluation.
@@ -83,7 +84,7 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str = "text", out: st
             x = x.withColumnRenamed("text", "_own_text")
         # Null-safe: the optimizer may evaluate this before filters that drop empty rows.
         x = x.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
-    scored = model.transform(x).withColumn(out, F.col("_prediction").cast("int"))
+    scored = with_columns_once(model.transform(x), **{out: F.col("_prediction").cast("int")})
     if text_col != "text":
         scored = scored.drop("text")
         if "text" in cols:
@@ -116,10 +117,8 @@ def sentences(prepared: DataFrame) -> DataFrame:
 
 def with_longest_sentence(prepared: DataFrame) -> DataFrame:
     """Add ``pos`` and ``sentence``: the post's longest sentence, computed within its row."""
-    best = longest_sentence(split_sentences("cleaned"))
-    return prepared.withColumn("_best", best).withColumn("pos", F.col("_best.pos").cast("int")).withColumn(
-        "sentence", F.col("_best.sentence")
-    ).drop("_best")
+    best = with_columns_once(prepared, _best=longest_sentence(split_sentences("cleaned")))
+    return best.withColumn("pos", F.col("_best.pos").cast("int")).withColumn("sentence", F.col("_best.sentence")).drop("_best")
 
 
 def model_scorer(model: PipelineModel):
@@ -129,6 +128,6 @@ def model_scorer(model: PipelineModel):
         x = with_longest_sentence(df)
         p = predict(model, x, text_col="sentence", out="_class")
         score = F.when(F.col("_class").between(0, 4), F.col("_class") - 2).cast("bigint")
-        return p.withColumn("score", score).drop("_class", "pos", "sentence")
+        return with_columns_once(p, score=score).drop("_class", "pos", "sentence")
 
     return scorer

@@ -10,6 +10,7 @@ the session's ``spark.checkpoint.dir``, unless given an explicit path.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from termpulse.operators.scoring import score_posts as add_scores
 from termpulse.operators.scoring import token_scores as token_score_rows
 from termpulse.operators.windows import late_rows, window_totals, with_rating
 from termpulse.plans import pipeline
-from termpulse.session import new_run_dir
+from termpulse.session import new_run_dir, shared_dir
 from termpulse.sources.feeds import decode_records, read_feed
 from termpulse.sources.posts import dedupe_posts as dedupe_post_rows
 from termpulse.sources.posts import read_posts as read_post_table
@@ -449,14 +450,41 @@ def stale_terms(
 # ---------------------------------------------------------------- model scorer
 
 def _trained(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    """The classifier fitted on ``data_dir``'s labelled sentences, trained once and kept.
+
+    The fitted pipeline is saved under the shared folder, keyed by the
+    labelled table's version (path, modification time, size); later jobs load
+    it instead of training again. ``out_dir`` forces a fresh fit saved there.
+    """
+    from pyspark.ml import PipelineModel
+
+    if out_dir is not None:
+        model = model_ops.train(labeled_sentences(spark, data_dir))
+        model.write().save(out_dir)
+        return model
+    stamp = pipeline._file_stamp(spark, table_path(data_dir, "labeled_sentences"))
+    key = hashlib.sha1(repr((stamp, model_ops.NUM_FEATURES)).encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark).rstrip('/')}/models/sentence-{key}"
+    if _exists(spark, f"{path}/metadata"):
+        return PipelineModel.load(path)
     model = model_ops.train(labeled_sentences(spark, data_dir))
-    path = out_dir or new_run_dir(spark, "sentence-model")
-    model.write().save(path)
+    try:
+        model.write().save(path)
+    except Exception:
+        # Another job saved the same fit first; theirs is equal to ours.
+        if not _exists(spark, f"{path}/metadata"):
+            raise
     return model
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def train_sentence_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and persist the classifier; return the training rows per label."""
+    """Fit and persist the classifier (or find it persisted); return the training rows per label."""
     _trained(spark, data_dir, out_dir)
     return model_ops.label_counts(labeled_sentences(spark, data_dir))
 
