@@ -19,8 +19,10 @@ from termpulse.sources.tables import read_table
 NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def read_feed(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_table(spark, path, FEED, stream=stream, max_files_per_trigger=max_files_per_trigger)
+def read_feed(
+    spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    return read_table(spark, path, FEED, stream=stream, max_files_per_trigger=max_files_per_trigger, fmt=fmt)
 
 
 def _parsed(records: DataFrame) -> DataFrame:

@@ -17,10 +17,14 @@ POST_COLUMNS = [f.name for f in POSTS.fields]
 
 
 def read_posts(
-    spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    stream: bool = False,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Posts as a batch or streaming DataFrame, one row per stored row, repeats kept."""
-    return read_table(spark, path, POSTS, stream=stream, max_files_per_trigger=max_files_per_trigger)
+    return read_table(spark, path, POSTS, stream=stream, max_files_per_trigger=max_files_per_trigger, fmt=fmt)
 
 
 def quarantine_reason() -> F.Column:

@@ -22,24 +22,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+FORMATS = ("parquet", "json", "orc")
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Read parquet with an explicit schema; ``stream=True`` gives a streaming DataFrame.
+    """Read a table with an explicit schema; ``stream=True`` gives a streaming DataFrame.
 
-    A stream over a single file watches its folder and picks up that file
-    name only; a stream over a folder picks up every new parquet file in it.
+    ``fmt`` is parquet (default), json (JSON lines; timestamps in ISO-8601)
+    or orc. A stream over a single file watches its folder and picks up that
+    file name only; a stream over a folder picks up every new file in it.
     """
+    if fmt not in FORMATS:
+        raise ValueError(f"fmt must be one of {FORMATS}")
     if not stream:
-        return spark.read.schema(schema).parquet(path)
-    reader = spark.readStream.schema(schema)
+        return spark.read.schema(schema).format(fmt).load(path)
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(parent or "/")
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(parent or "/")
+    return reader.load(path)

@@ -25,9 +25,10 @@ overwrites its outputs: no feed record is lost or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -101,19 +102,30 @@ def start_rating_stream(
     scorer: pipeline.Scorer | None = None,
     console: bool = False,
     trigger: dict | None = None,
+    publisher: Callable[[Iterable[Row]], None] | None = None,
+    by_arrival: bool = False,
 ) -> StreamingQuery:
-    """Start the job over a streaming posts DataFrame. ``trigger`` as for ``DataStreamWriter.trigger``."""
+    """Start the job over a streaming posts DataFrame. ``trigger`` as for ``DataStreamWriter.trigger``.
+
+    ``publisher``, if given, receives each partition of every batch's new
+    feed records (feed, seq, emitted_at, payload) after they are written,
+    for a caller's queue client; delivery to it is at least once, so it
+    should treat (feed, seq) as an idempotency key. ``by_arrival`` windows
+    posts by ``received_at`` instead of ``ts``, as processing-time windows
+    do; arrival time only grows, so nothing is late.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             prior = _prior_max(spark, layout, batch_id)
             prior_us = None if prior is None else F.lit(prior).cast("timestamp")
-            m = pipeline.mentions(batch, dims, "en", options, scorer)
+            posts = batch.withColumn("ts", F.col("received_at")) if by_arrival else batch
+            m = pipeline.mentions(posts, dims, "en", options, scorer)
             carried = None if prior_us is None else F.unix_micros(prior_us)
-            kept = on_time(batch, m, lateness_s, prior_max_ts=carried)
+            kept = m if by_arrival else on_time(posts, m, lateness_s, prior_max_ts=carried)
             store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
-            batch_max = batch.agg(F.max("ts").alias("max_ts"))
+            batch_max = posts.agg(F.max("ts").alias("max_ts"))
             store.write_batch(batch_max, layout.max_ts, batch_id)
             new_max = store.read_batches(spark, layout.max_ts, MAX_TS, upto=batch_id).agg(F.max("max_ts")).first()[0]
             if new_max is None:
@@ -129,6 +141,9 @@ def start_rating_stream(
                     print(row["line"], flush=True)
             else:
                 store.write_batch(feed_records(closed), layout.feed_path, batch_id)
+                if publisher is not None:
+                    emitted = spark.read.schema(FEED_RECORDS).parquet(f"{layout.feed_path}/batch={batch_id}")
+                    emitted.select(F.lit(layout.feed).alias("feed"), "*").foreachPartition(publisher)
         finally:
             batch.unpersist()
 

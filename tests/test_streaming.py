@@ -104,3 +104,48 @@ def test_leaderboard_stream_ignores_order_and_repeats(spark, data_dir, scratch):
     want = jobs.feed_leaderboard(spark, data_dir)
     cols = leaderboard.LEADERBOARD_COLUMNS
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+
+
+def test_arrival_time_stream_and_publisher(spark, data_dir, posts_by_arrival, scratch):
+    src = os.path.join(scratch, "posts")
+    _split(posts_by_arrival, src, 4)
+    dims = pipeline.load_dimensions(spark, data_dir)
+    layout = rating_stream.RatingStream(os.path.join(scratch, "job"), feed="arrival")
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+
+    def publish(rows):
+        import uuid
+
+        with open(os.path.join(sent, uuid.uuid4().hex), "w") as fh:
+            for r in rows:
+                fh.write(f"{r.feed}\t{r.seq}\n")
+
+    stream = read_posts(spark, src, stream=True, max_files_per_trigger=1)
+    q = rating_stream.start_rating_stream(
+        spark, stream, dims, layout, trigger={"availableNow": True}, publisher=publish, by_arrival=True
+    )
+    q.awaitTermination()
+    got = rating_stream.final_ratings(spark, layout, dims)
+    m = pipeline.mentions(jobs.posts(spark, data_dir), dims)
+    want = pipeline.enrich(with_rating(window_totals(m, time_col="received_at")), dims.catalogue).select(*jobs.ENRICHED_COLUMNS)
+    cols = jobs.ENRICHED_COLUMNS
+    assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+    published = set()
+    for name in os.listdir(sent):
+        with open(os.path.join(sent, name)) as fh:
+            published |= {tuple(line.rstrip("\n").split("\t")) for line in fh}
+    emitted = {(r.feed, str(r.seq)) for r in rating_stream.emitted_feed(spark, layout).collect()}
+    assert emitted and published == emitted
+
+
+def test_json_lines_stream_source(spark, data_dir, scratch):
+    src = os.path.join(scratch, "json")
+    jobs.posts(spark, data_dir).write.json(src)
+    batch = read_posts(spark, src, fmt="json")
+    stream = read_posts(spark, src, stream=True, fmt="json")
+    q = stream.writeStream.format("memory").queryName("json_posts").trigger(availableNow=True).start()
+    q.awaitTermination()
+    cols = batch.columns
+    assert rows_of_spark(spark.table("json_posts"), cols) == rows_of_spark(batch, cols)
+    assert rows_of_spark(batch, cols) == rows_of_spark(jobs.posts(spark, data_dir), cols)
