@@ -23,6 +23,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 FORMATS = ("parquet", "json", "orc")
+# ISO-8601 instants with up to microsecond fractions, for text formats.
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def read_table(
@@ -41,9 +43,10 @@ def read_table(
     """
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {FORMATS}")
+    opts = {"timestampFormat": ISO_MICROS} if fmt == "json" else {}
     if not stream:
-        return spark.read.schema(schema).format(fmt).load(path)
-    reader = spark.readStream.schema(schema).format(fmt)
+        return spark.read.schema(schema).format(fmt).options(**opts).load(path)
+    reader = spark.readStream.schema(schema).format(fmt).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):

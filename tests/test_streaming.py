@@ -141,7 +141,7 @@ def test_arrival_time_stream_and_publisher(spark, data_dir, posts_by_arrival, sc
 
 def test_json_lines_stream_source(spark, data_dir, scratch):
     src = os.path.join(scratch, "json")
-    jobs.posts(spark, data_dir).write.json(src)
+    jobs.posts(spark, data_dir).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(src)
     batch = read_posts(spark, src, fmt="json")
     stream = read_posts(spark, src, stream=True, fmt="json")
     q = stream.writeStream.format("memory").queryName("json_posts").trigger(availableNow=True).start()
