@@ -25,9 +25,9 @@ MAX_INLINE_WORDS = 200_000
 MAX_INLINE_SCORE_VALUES = 64
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Width of the arrival-time buckets used to compute per-row watermarks: each
-# bucket's rows are sorted in one task, so it bounds that task's work.
-ARRIVAL_BUCKET_S = 1
+# Number of arrival-time ranges (cut at quantiles) used to compute per-row
+# watermarks: each range's rows are sorted in one task.
+ARRIVAL_BUCKETS = 512
 
 
 @dataclass(frozen=True)

@@ -90,7 +90,7 @@ def with_watermark_of(
     posts: DataFrame,
     rows: DataFrame | None = None,
     lateness_s: int = config.ALLOWED_LATENESS_S,
-    bucket_s: int = config.ARRIVAL_BUCKET_S,
+    buckets: int = config.ARRIVAL_BUCKETS,
     prior_max_ts: F.Column | None = None,
 ) -> DataFrame:
     """Add ``watermark`` to ``rows`` (default: the posts themselves), measured against ``posts``.
@@ -102,31 +102,35 @@ def with_watermark_of(
 
     The running maximum over arrival order never sees a whole post: only
     (bucket, received_at, ts) of every post, plus the rows asked about, are
-    sorted. Posts are bucketed by arrival time; each bucket's maximum is
-    prefixed over the buckets (one small row per bucket), and within a bucket
-    a window ordered by arrival time finishes the job. ``prior_max_ts`` (epoch
-    microseconds) adds a maximum carried over from earlier input, as a stream
-    does.
+    sorted. Arrival buckets are ranges of received_at cut at approximate
+    quantiles, so each holds about the same number of posts however bursty
+    the arrivals: only posts received at the very same instant must share
+    one. Each bucket's maximum is prefixed over the buckets (one small row
+    per bucket), and within a bucket a window ordered by arrival time
+    finishes the job. ``prior_max_ts`` (epoch microseconds) adds a maximum
+    carried over from earlier input, as a stream does.
     """
-    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_s * US)).cast("bigint")
     narrow = posts.where(F.col("ts").isNotNull()).select(
-        bucket.alias("_b"), F.unix_micros("received_at").alias("_ra"), F.unix_micros("ts").alias("_tu")
+        F.unix_micros("received_at").alias("_ra"), F.unix_micros("ts").alias("_tu")
     )
     target = posts if rows is None else rows
     cols = target.columns
     asked = target.where(F.col("ts").isNotNull()).select(
-        bucket.alias("_b"), F.unix_micros("received_at").alias("_ra"), F.lit(None).cast("bigint").alias("_tu"),
+        F.unix_micros("received_at").alias("_ra"),
+        F.lit(None).cast("bigint").alias("_tu"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
-    u = narrow.withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType)).unionByName(asked)
+    to_bucket = arrival_buckets(narrow, buckets)
+    narrow = to_bucket(narrow)
+    u = to_bucket(narrow.drop("_b").withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType)).unionByName(asked))
     within = Window.partitionBy("_b").orderBy("_ra").rangeBetween(Window.unboundedPreceding, -1)
     u = u.withColumn("_in", F.max("_tu").over(within)).where(F.col("_row").isNotNull())
     per_bucket = narrow.groupBy("_b").agg(F.max("_tu").alias("_bmax"))
-    # One row per arrival bucket: bounded by the time span, so one ordered partition is fine.
+    # One row per arrival bucket (a bounded number), so one ordered partition is fine.
     prefix = per_bucket.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     )
-    j = u.join(prefix, "_b", "left")
+    j = u.join(F.broadcast(prefix), "_b", "left")
     best = F.greatest(F.col("_in"), F.col("_before"))
     if prior_max_ts is not None:
         best = F.greatest(best, prior_max_ts)
@@ -134,6 +138,27 @@ def with_watermark_of(
     return j.select("_row.*", wm.alias("watermark"))
 
 
+def arrival_buckets(narrow: DataFrame, buckets: int):
+    """A function adding ``_b``: the index of the arrival-time range holding ``_ra``.
+
+    The ranges are cut at approximate quantiles of ``_ra`` (at most
+    ``buckets - 1`` split points reach the driver) and assigned by binary
+    search in the JVM.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = narrow.approxQuantile("_ra", probs, 1.0 / (4 * buckets)) if probs else []
+    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_ra_d", outputCol="_bd")
+
+    def add(df: DataFrame) -> DataFrame:
+        out = bucketizer.transform(df.withColumn("_ra_d", F.col("_ra").cast("double")))
+        return out.withColumn("_b", F.col("_bd").cast("int")).drop("_ra_d", "_bd")
+
+    return add
+
+
 def per_row_watermark(posts: DataFrame, lateness_s: int = config.ALLOWED_LATENESS_S, **kw) -> DataFrame:
     """Posts with a ts, plus their ``watermark``."""
     return with_watermark_of(posts, None, lateness_s, **kw)
