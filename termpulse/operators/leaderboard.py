@@ -78,18 +78,23 @@ def _entries_from_state(state: DataFrame) -> DataFrame:
 
 
 def merge_state(state: DataFrame | None, results: DataFrame) -> DataFrame:
-    """Fold decoded results into the per-(feed, term) state of the latest two results."""
+    """Fold decoded results into the per-(feed, term) state of the latest two results.
+
+    Two aggregations, each combined on the map side before its shuffle, so a
+    hot term's history never has to sit in one task: the latest entry per
+    key, then the latest entry below it.
+    """
     entries = _entries_from_results(results)
     if state is not None:
         entries = entries.unionByName(_entries_from_state(state))
-    key = Window.partitionBy("feed", "term_id").orderBy(F.desc("seq"), F.desc("pos"))
-    top = entries.withColumn("_r", F.dense_rank().over(key)).where(F.col("_r") <= 2)
     k = F.struct("seq", "pos")
-    folded = top.groupBy("feed", "term_id").agg(
-        F.max_by(F.struct("seq", "pos", "rating", "mentions", "display_name", "image_url", "emitted_at"), k).alias("l"),
-        F.min_by(F.struct("seq", "pos", "rating"), k).alias("p"),
+    latest = entries.groupBy("feed", "term_id").agg(
+        F.max_by(F.struct("seq", "pos", "rating", "mentions", "display_name", "image_url", "emitted_at"), k).alias("l")
     )
-    has_prev = (F.col("p.seq") != F.col("l.seq")) | (F.col("p.pos") != F.col("l.pos"))
+    top = latest.select("feed", "term_id", F.col("l.seq").alias("_ls"), F.col("l.pos").alias("_lp"))
+    below = entries.join(top, ["feed", "term_id"]).where(k < F.struct(F.col("_ls").alias("seq"), F.col("_lp").alias("pos")))
+    prev = below.groupBy("feed", "term_id").agg(F.max_by(F.struct("seq", "pos", "rating"), k).alias("p"))
+    folded = latest.join(prev, ["feed", "term_id"], "left")
     return folded.select(
         "feed",
         "term_id",
@@ -100,9 +105,9 @@ def merge_state(state: DataFrame | None, results: DataFrame) -> DataFrame:
         F.col("l.seq").alias("last_seq"),
         F.col("l.pos").alias("last_pos"),
         F.col("l.emitted_at").alias("last_update"),
-        F.when(has_prev, F.col("p.seq")).alias("prev_seq"),
-        F.when(has_prev, F.col("p.pos")).alias("prev_pos"),
-        F.when(has_prev, F.col("p.rating")).alias("prev_rating"),
+        F.col("p.seq").alias("prev_seq"),
+        F.col("p.pos").alias("prev_pos"),
+        F.col("p.rating").alias("prev_rating"),
     )
 
 
