@@ -92,6 +92,7 @@ def with_watermark_of(
     lateness_s: int = config.ALLOWED_LATENESS_S,
     buckets: int = config.ARRIVAL_BUCKETS,
     prior_max_ts: F.Column | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add ``watermark`` to ``rows`` (default: the posts themselves), measured against ``posts``.
 
@@ -120,7 +121,7 @@ def with_watermark_of(
         F.lit(None).cast("bigint").alias("_tu"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
-    to_bucket = arrival_buckets(narrow, buckets)
+    to_bucket = arrival_buckets(narrow, buckets, cuts)
     narrow = to_bucket(narrow)
     u = to_bucket(narrow.drop("_b").withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType)).unionByName(asked))
     within = Window.partitionBy("_b").orderBy("_ra").rangeBetween(Window.unboundedPreceding, -1)
@@ -138,17 +139,27 @@ def with_watermark_of(
     return j.select("_row.*", wm.alias("watermark"))
 
 
-def arrival_buckets(narrow: DataFrame, buckets: int):
+def quantile_probs(buckets: int) -> list[float]:
+    return [i / buckets for i in range(1, buckets)]
+
+
+def arrival_cuts(received_at: F.Column, buckets: int = config.ARRIVAL_BUCKETS) -> F.Column:
+    """An aggregate: approximate quantiles of arrival time (epoch microseconds) cutting it into ranges."""
+    return F.percentile_approx(F.unix_micros(received_at), quantile_probs(buckets), 4 * buckets)
+
+
+def arrival_buckets(narrow: DataFrame, buckets: int, cuts: list[float] | None = None):
     """A function adding ``_b``: the index of the arrival-time range holding ``_ra``.
 
     The ranges are cut at approximate quantiles of ``_ra`` (at most
-    ``buckets - 1`` split points reach the driver) and assigned by binary
-    search in the JVM.
+    ``buckets - 1`` split points reach the driver; pass ``cuts`` when already
+    computed) and assigned by binary search in the JVM.
     """
     from pyspark.ml.feature import Bucketizer
 
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = narrow.approxQuantile("_ra", probs, 1.0 / (4 * buckets)) if probs else []
+    probs = quantile_probs(buckets)
+    if cuts is None:
+        cuts = narrow.approxQuantile("_ra", probs, 1.0 / (4 * buckets)) if probs else []
     splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_ra_d", outputCol="_bd")
 

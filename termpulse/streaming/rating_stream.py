@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termpulse import config
 from termpulse.config import MatchOptions, WindowSpec
 from termpulse.operators.feed import console_lines, feed_records
-from termpulse.operators.windows import on_time, window_totals, with_rating
+from termpulse.operators.windows import arrival_cuts, on_time, window_totals, with_rating
 from termpulse.plans import pipeline
 from termpulse.session import new_run_dir
 from termpulse.sources.posts import read_posts
@@ -119,17 +119,21 @@ def start_rating_stream(
         batch = batch.persist()
         try:
             prior = _prior_max(spark, layout, batch_id)
-            prior_us = None if prior is None else F.lit(prior).cast("timestamp")
             posts = batch.withColumn("ts", F.col("received_at")) if by_arrival else batch
+            # One pass for the scalars: the batch's largest event time and its arrival-range cuts.
+            stats = posts.agg(F.max("ts").alias("max_ts"), arrival_cuts(F.col("received_at")).alias("cuts")).first()
             m = pipeline.mentions(posts, dims, "en", options, scorer)
-            carried = None if prior_us is None else F.unix_micros(prior_us)
-            kept = m if by_arrival else on_time(posts, m, lateness_s, prior_max_ts=carried)
+            if by_arrival:
+                kept = m
+            else:
+                carried = None if prior is None else F.unix_micros(F.lit(prior).cast("timestamp"))
+                kept = on_time(posts, m, lateness_s, prior_max_ts=carried, cuts=stats["cuts"] or [])
             store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
-            batch_max = posts.agg(F.max("ts").alias("max_ts"))
-            store.write_batch(batch_max, layout.max_ts, batch_id)
-            new_max = store.read_batches(spark, layout.max_ts, MAX_TS, upto=batch_id).agg(F.max("max_ts")).first()[0]
-            if new_max is None:
+            store.write_batch(spark.createDataFrame([(stats["max_ts"],)], MAX_TS), layout.max_ts, batch_id)
+            highs = [t for t in (prior, stats["max_ts"]) if t is not None]
+            if not highs:
                 return
+            new_max = max(highs)
             close_to = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {lateness_s} SECONDS")
             closing = F.col("window_end") <= close_to
             if prior is not None:
