@@ -149,3 +149,48 @@ def stale_terms(terms: DataFrame, mentions: DataFrame, as_of, threshold_s: int)
     return t.where(F.col("last_mention").isNull() | (F.col("last_mention") < cutoff)).select(
         "term_id", "last_mention", silent.alias("silent_seconds")
     )
+
+
+def rating_drift(daily: DataFrame, trailing_days: int = 7) -> DataFrame:
+    """Each term's daily rating against its rating over the preceding ``trailing_days`` calendar days.
+
+    The trailing rating pools the score sums and mention counts of those days
+    (the logistic of twice the pooled mean, like every rating); drift is
+    today's rating minus it, null when the term had no mention in the
+    trailing days. The window runs over one row per term and day.
+    """
+    w = Window.partitionBy("term_id").orderBy(F.unix_date("day")).rangeBetween(-trailing_days, -1)
+    t = daily.withColumn("trailing_sum", F.sum("score_sum").over(w)).withColumn("trailing_mentions", F.sum("mentions").over(w))
+    trailing = F.when(F.col("trailing_mentions") > 0, sigmoid_rating("trailing_sum", "trailing_mentions"))
+    return t.select(
+        "day",
+        "term_id",
+        "rating",
+        "mentions",
+        trailing.alias("trailing_rating"),
+        F.coalesce(F.col("trailing_mentions"), F.lit(0)).cast("bigint").alias("trailing_mentions"),
+        (F.col("rating") - trailing).alias("drift"),
+    )
+
+
+def author_concentration(mentions: DataFrame) -> DataFrame:
+    """Per UTC day and term: mentions, the most active author, and that author's share.
+
+    Two aggregations, each combined on the map side: mentions per (day, term,
+    author), then the top author per (day, term) (ties go to the smallest
+    user id). A flooding account shows up as a share near one.
+    """
+    m = mentions.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    per_author = m.groupBy(F.to_date("ts").alias("day"), "term_id", "user_id").agg(F.count("*").alias("n"))
+    top = per_author.groupBy("day", "term_id").agg(
+        F.sum("n").alias("mentions"),
+        F.max_by(F.struct("n", (-F.col("user_id")).alias("neg_user")), F.struct("n", (-F.col("user_id")).alias("neg_user"))).alias("top"),
+    )
+    return top.select(
+        "day",
+        "term_id",
+        F.col("mentions").cast("bigint").alias("mentions"),
+        (-F.col("top.neg_user")).alias("top_user_id"),
+        F.col("top.n").cast("bigint").alias("top_user_mentions"),
+        (F.col("top.n") / F.col("mentions")).alias("top_share"),
+    )

@@ -588,3 +588,13 @@ def upsert_leaderboard_state(spark: SparkSession, data_dir: str, state_dir: str
     return s.select(
         "feed", "term_id", "rating", "mentions", leaderboard.state_change(s).alias("change"), "last_seq", "last_update"
     )
+
+
+def term_rating_drift(spark: SparkSession, data_dir: str, trailing_days: int = 7) -> DataFrame:
+    """Daily rating of each term against its trailing week, to flag sudden swings."""
+    return analytics.rating_drift(analytics.daily_summary(mentions(spark, data_dir)), trailing_days)
+
+
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each term's daily mentions written by its most active author."""
+    return analytics.author_concentration(mentions(spark, data_dir))
