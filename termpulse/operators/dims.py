@@ -44,6 +44,7 @@ class Catalogue:
     synonym_set: list[str] | None
     phrase_set: list[str] | None
     max_words: int
+    term_rows: int = 0
 
     @classmethod
     def build(cls, terms: DataFrame) -> "Catalogue":
@@ -64,7 +65,13 @@ class Catalogue:
         ).withColumn("words", F.size(F.split("synonym", " ")))
         word_set, word_rows, _ = _bounded_keys(words)
         phrase_set, phrase_rows, max_words = _bounded_keys(phrases)
-        return cls(terms, words, phrases, word_rows, phrase_rows, word_set, phrase_set, max_words)
+        term_rows = terms.count()
+        return cls(terms, words, phrases, word_rows, phrase_rows, word_set, phrase_set, max_words, term_rows)
+
+    def broadcast_terms(self, *cols: str) -> DataFrame:
+        """The terms (selected columns), broadcast when their counted size allows."""
+        t = self.terms.select(*cols) if cols else self.terms
+        return sized_broadcast(t, self.term_rows)
 
     def match_table(self, phrases: bool = False) -> DataFrame:
         """The broadcast side of the match join: synonym, term_id, term_synonyms."""

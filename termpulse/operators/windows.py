@@ -131,6 +131,7 @@ def with_watermark_of(
     prefix = per_bucket.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     )
+    # At most ``buckets`` rows: a proven bound, so the broadcast is safe at any scale.
     j = u.join(F.broadcast(prefix), "_b", "left")
     best = F.greatest(F.col("_in"), F.col("_before"))
     if prior_max_ts is not None:

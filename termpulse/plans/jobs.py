@@ -417,8 +417,7 @@ def term_mention_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     d = dims(spark, data_dir)
     s = analytics.daily_summary(pipeline.mentions(posts(spark, data_dir), d))
-    names = F.broadcast(d.catalogue.terms.select("term_id", "display_name"))
-    return s.join(names, "term_id", "left").select(
+    return s.join(d.catalogue.broadcast_terms("term_id", "display_name"), "term_id", "left").select(
         "day", "term_id", "display_name", "mentions", "score_sum", "rating", "positive", "negative", "authors"
     )
 
@@ -572,7 +571,7 @@ def feed_rating_divergence(
 
 def orphan_feed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     r = results(spark, data_dir)
-    known = F.broadcast(read_terms(spark, data_dir).select(F.col("term_id").alias("name")))
+    known = dims(spark, data_dir, with_lexicon=False).catalogue.broadcast_terms("term_id").withColumnRenamed("term_id", "name")
     o = r.join(known, "name", "left_anti")
     return o.groupBy("feed", F.col("name").alias("term_id")).agg(
         F.count("*").alias("results"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")

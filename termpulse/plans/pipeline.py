@@ -137,5 +137,4 @@ def mentions(
 
 def enrich(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Attach display_name and image_url after aggregation (a broadcast join on term_id)."""
-    t = catalogue.terms.select("term_id", "display_name", "image_url")
-    return rows.join(F.broadcast(t), "term_id", "left")
+    return rows.join(catalogue.broadcast_terms("term_id", "display_name", "image_url"), "term_id", "left")
