@@ -46,28 +46,34 @@ ENRICHED_COLUMNS = ["window_start", "window_end", "term_id", "display_name", "im
 # ---------------------------------------------------------------- inputs
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post table with its declared schema."""
     return read_post_table(spark, table_path(data_dir, "posts"))
 
 
 def dims(spark: SparkSession, data_dir: str, with_lexicon: bool = True, keep: str = "last") -> pipeline.Dimensions:
+    """The parsed catalogue and lexicon, loaded once per session and file version."""
     return pipeline.load_dimensions(spark, data_dir, with_lexicon, keep)
 
 
 def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw result-feed records."""
     return read_feed(spark, table_path(data_dir, "feed_results"))
 
 
 def results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded result-feed elements, one row per array element."""
     return decode_records(feed_table(spark, data_dir))[0]
 
 
 def labeled_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentences labelled 0 (very negative) to 4 (very positive)."""
     return read_table(spark, table_path(data_dir, "labeled_sentences"), LABELED_SENTENCES)
 
 
 # ---------------------------------------------------------------- sources
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored post row, unchanged, with event and arrival time as UTC instants."""
     return posts(spark, data_dir)
 
 
@@ -81,44 +87,54 @@ def validate_posts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post id: the copy that arrived first."""
     return dedupe_post_rows(posts(spark, data_dir))
 
 
 def read_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue: one record per term id, its last valid line winning."""
     return pipeline.load_terms(spark, data_dir)[0]
 
 
 def term_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines that cannot be used, with line number and reason."""
     return pipeline.load_terms(spark, data_dir)[1]
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon: one score per word, its last valid line winning."""
     return pipeline.load_lexicon(spark, data_dir, "last")[0]
 
 
 def read_lexicon_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon with the first valid line of a repeated word winning."""
     return pipeline.load_lexicon(spark, data_dir, "first")[0]
 
 
 def lexicon_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon lines that cannot be used, with line number and reason."""
     return pipeline.load_lexicon(spark, data_dir, "last")[1]
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result feeds decoded to one row per result, repeated records counted once."""
     return results(spark, data_dir)
 
 
 def result_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records whose payload is null, not JSON or not an array."""
     return decode_records(feed_table(spark, data_dir))[1]
 
 
 # ---------------------------------------------------------------- catalogue checks
 
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every synonym of every term, as the keyword list of a source-side filter."""
     return read_terms(spark, data_dir).select("term_id", F.explode("synonyms").alias("keyword"))
 
 
 def normalize_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's synonyms lower-cased for matching, order and spaces kept."""
     t = read_terms(spark, data_dir)
     return t.select("term_id", F.transform("synonyms", lambda s: F.lower(s)).alias("synonyms_lower"))
 
@@ -134,27 +150,33 @@ def synonym_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- text
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's text with leading and trailing non a-z runs stripped."""
     return posts(spark, data_dir).select("post_id", "received_at", text_fns.clean_text("text").alias("cleaned"))
 
 
 def clean_text_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As clean_text, after lower-casing, so capitals at the edges survive."""
     cleaned = text_fns.clean_text(fold_case("text"))
     return posts(spark, data_dir).select("post_id", "received_at", cleaned.alias("cleaned"))
 
 
 def filter_language(spark: SparkSession, data_dir: str, lang: str | None = config.DEFAULT_LANG) -> DataFrame:
+    """Posts of one language code, compared exactly; None keeps all."""
     return filter_language_rows(posts(spark, data_dir), lang)
 
 
 def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English posts whose cleaned text is not empty, with that text."""
     return drop_empty_rows(posts(spark, data_dir)).select("post_id", "ts", "received_at", "cleaned")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned English post's distinct tokens, sorted."""
     return pipeline.prepare(posts(spark, data_dir)).select("post_id", "received_at", "tokens")
 
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose lower-cased text contains a lower-cased synonym: a prefilter that never drops a match."""
     d = dims(spark, data_dir, with_lexicon=False)
     kws = d.catalogue.terms.select(F.explode(F.transform("synonyms", lambda s: F.lower(s))).alias("k")).distinct()
     bound = kws.count()
@@ -173,18 +195,22 @@ def _match(spark: SparkSession, data_dir: str, options: MatchOptions = MatchOpti
 
 
 def match_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per English post row and term one of whose lower-cased synonyms equals a token."""
     return _match(spark, data_dir)
 
 
 def match_terms_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As match_terms, with posts lower-cased before cleaning."""
     return _match(spark, data_dir, MatchOptions(case_fold=True))
 
 
 def match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As match_terms, letting multi-word synonyms match consecutive tokens."""
     return _match(spark, data_dir, MatchOptions(phrases=True))
 
 
 def matching_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English post rows that mention at least one term, before scoring."""
     d = dims(spark, data_dir, with_lexicon=False)
     m = pipeline.matched_posts(pipeline.prepare(posts(spark, data_dir)), d.catalogue)
     return m.select("post_id", "ts", "received_at", "cleaned")
@@ -193,6 +219,7 @@ def matching_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def token_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct token of every English post with its lexicon score (0 if unknown)."""
     d = dims(spark, data_dir)
     p = pipeline.prepare(posts(spark, data_dir)).select("post_id", "received_at", "tokens")
     return token_score_rows(p, d.lexicon)
@@ -205,14 +232,17 @@ def _lexicon_scores(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
 
 
 def lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English post's score: the sum of the distinct score values of its tokens."""
     return _lexicon_scores(spark, data_dir, "distinct_scores")
 
 
 def lexicon_score_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English post's score: the sum of its distinct tokens' scores."""
     return _lexicon_scores(spark, data_dir, "distinct_tokens")
 
 
 def score_posts(spark: SparkSession, data_dir: str, scorer: str = "lexicon") -> DataFrame:
+    """Each matching post scored once, by the lexicon (default) or the sentence classifier."""
     d = dims(spark, data_dir, with_lexicon=(scorer == "lexicon"))
     m = pipeline.matched_posts(pipeline.prepare(posts(spark, data_dir)), d.catalogue)
     if scorer == "lexicon":
@@ -225,22 +255,27 @@ def score_posts(spark: SparkSession, data_dir: str, scorer: str = "lexicon") ->
 
 
 def mentions(spark: SparkSession, data_dir: str, options: MatchOptions = MatchOptions()) -> DataFrame:
+    """One row per post row and matched term, carrying the post's score."""
     return pipeline.mentions(posts(spark, data_dir), dims(spark, data_dir), "en", options)
 
 
 def emit_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentions: each matched post fanned out to its terms with the whole post's score."""
     return mentions(spark, data_dir).select("post_id", "ts", "received_at", "user_id", "term_id", "score")
 
 
 def term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score sum and mention count per term over all mentions."""
     return analytics.term_totals(mentions(spark, data_dir))
 
 
 def sigmoid_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's rating from its totals: the logistic of twice the mean score."""
     return analytics.with_sigmoid(term_totals(spark, data_dir))
 
 
 def post_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many matching posts have each score."""
     return analytics.score_histogram(score_posts(spark, data_dir))
 
 
@@ -275,27 +310,33 @@ def _ratings(spark, data_dir, spec=DEFAULT_WINDOW, time_col="ts", options=MatchO
 
 
 def sliding_ratings(spark: SparkSession, data_dir: str, length_s: int = 40, slide_s: int = 8) -> DataFrame:
+    """Score sum, mentions and rating per term and sliding event-time window."""
     return _ratings(spark, data_dir, WindowSpec(length_s, slide_s))
 
 
 def tumbling_ratings(spark: SparkSession, data_dir: str, length_s: int = 40) -> DataFrame:
+    """Ratings over non-overlapping windows (slide equal to length)."""
     return _ratings(spark, data_dir, WindowSpec(length_s, length_s))
 
 
 def gapped_window_ratings(spark: SparkSession, data_dir: str, length_s: int = 40, slide_s: int = 60) -> DataFrame:
+    """Ratings when the slide exceeds the length; mentions between windows count nowhere."""
     return _ratings(spark, data_dir, WindowSpec(length_s, slide_s))
 
 
 def arrival_time_ratings(spark: SparkSession, data_dir: str, length_s: int = 40, slide_s: int = 8) -> DataFrame:
+    """Sliding-window ratings placed by arrival time, as processing-time windows are."""
     return _ratings(spark, data_dir, WindowSpec(length_s, slide_s), time_col="received_at")
 
 
 def late_posts(spark: SparkSession, data_dir: str, lateness_s: int = config.ALLOWED_LATENESS_S) -> DataFrame:
+    """Post rows an event-time stream with the given lateness must drop, with their watermark."""
     narrow = posts(spark, data_dir).select("post_id", "ts", "received_at")
     return late_rows(narrow, lateness_s).select("post_id", "ts", "received_at", "watermark")
 
 
 def enrich_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window ratings with each term's display name and image, joined after aggregation."""
     d = dims(spark, data_dir)
     r = window_totals(pipeline.mentions(posts(spark, data_dir), d), DEFAULT_WINDOW)
     return pipeline.enrich(with_rating(r), d.catalogue).select(
@@ -304,23 +345,28 @@ def enrich_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window rating with the dashboard's colour band."""
     r = sliding_ratings(spark, data_dir)
     return r.select("window_start", "term_id", "rating", rating_fns.rating_band("rating").alias("band"))
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's window ratings with the change from its previous rated window."""
     return analytics.rating_history(sliding_ratings(spark, data_dir))
 
 
 def window_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms ranked by rating within every window."""
     return analytics.window_ranks(sliding_ratings(spark, data_dir))
 
 
 def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a term's band from its previous rated window."""
     return analytics.band_transitions(sliding_ratings(spark, data_dir))
 
 
 def band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many terms fall in each band, per window."""
     return analytics.band_counts(sliding_ratings(spark, data_dir))
 
 
@@ -364,18 +410,22 @@ def backfill_term_ratings(
 
 
 def backfill_ratings_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill with case folding, written as its own feed."""
     return backfill_term_ratings(spark, data_dir, feed="backfill.case_folded", options=MatchOptions(case_fold=True))
 
 
 def result_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window rating as one JSON result object."""
     return result_objects(rated_windows(spark, data_dir))
 
 
 def result_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON array per window: the payload of one feed record."""
     return feed_records(rated_windows(spark, data_dir))
 
 
 def console_window_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window rating as a one-element JSON array line, the console form."""
     return console_lines(rated_windows(spark, data_dir))
 
 
@@ -407,14 +457,17 @@ def current_best_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports over mentions
 
 def term_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of terms mentioned by the same post rows, with counts and score sums."""
     return analytics.co_mentions(mentions(spark, data_dir))
 
 
 def term_mention_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mentions, distinct authors, reposts and score sum per term."""
     return analytics.mention_volume(mentions(spark, data_dir))
 
 
 def term_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mentions, rating, positive and negative mentions and authors per term."""
     d = dims(spark, data_dir)
     s = analytics.daily_summary(pipeline.mentions(posts(spark, data_dir), d))
     return s.join(d.catalogue.broadcast_terms("term_id", "display_name"), "term_id", "left").select(
@@ -423,14 +476,17 @@ def term_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct authors per day and term (HyperLogLog++)."""
     return analytics.approx_daily_authors(mentions(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of mention scores per term."""
     return analytics.approx_quantiles(mentions(spark, data_dir))
 
 
 def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens frequent among matching posts, to spot new synonyms and lexicon gaps."""
     d = dims(spark, data_dir, with_lexicon=False)
     m = pipeline.matched_posts(pipeline.prepare(posts(spark, data_dir)), d.catalogue)
     return analytics.heavy_tokens(m.select("tokens"))
@@ -439,6 +495,7 @@ def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_terms(
     spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, threshold_s: int = 3600
 ) -> DataFrame:
+    """Catalogue terms with no mention within the threshold before as_of, or none at all."""
     d = dims(spark, data_dir)
     if as_of is None:
         as_of = posts(spark, data_dir).agg(F.max("ts")).first()[0]
@@ -489,27 +546,32 @@ def train_sentence_classifier(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def classify_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted class 0..4 for every non-blank labelled sentence."""
     model = _trained(spark, data_dir)
     rows = labeled_sentences(spark, data_dir).where(model_ops.has_text())
     return model_ops.predict(model, rows.select("sentence_id", "text")).select("sentence_id", "predicted")
 
 
 def evaluate_sentence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy next to the majority-class share."""
     model = _trained(spark, data_dir)
     return model_ops.accuracy_report(model, labeled_sentences(spark, data_dir))
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned English post's sentences, in order."""
     p = drop_empty_rows(posts(spark, data_dir)).select("post_id", "received_at", "cleaned")
     return model_ops.sentences(p).select("post_id", "received_at", F.col("pos").cast("int").alias("pos"), "sentence")
 
 
 def longest_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned English post's longest sentence (first on ties)."""
     p = drop_empty_rows(posts(spark, data_dir)).select("post_id", "received_at", "cleaned")
     return model_ops.with_longest_sentence(p).select("post_id", "received_at", "pos", "sentence")
 
 
 def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English post's model score: its longest sentence's class minus 2."""
     model = _trained(spark, data_dir)
     p = drop_empty_rows(posts(spark, data_dir)).select("post_id", "received_at", "cleaned")
     x = model_ops.with_longest_sentence(p)
@@ -531,45 +593,54 @@ def _as_of_default(spark: SparkSession, data_dir: str):
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the latest result of every name ever reported."""
     return leaderboard.latest_ratings(results(spark, data_dir))
 
 
 def rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result with its change from the same name's previous result in its feed."""
     return leaderboard.rating_changes(results(spark, data_dir))
 
 
 def leaderboard_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known term of a feed ranked by its latest rating; ties share a rank."""
     l = latest_ratings(spark, data_dir)
     return l.select("feed", leaderboard.rank_within("feed").alias("rank"), "term_id", "rating")
 
 
 def rating_age(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Seconds since each term's latest result, as of an instant."""
     as_of = as_of or _as_of_default(spark, data_dir)
     l = latest_ratings(spark, data_dir)
     return l.select("feed", "term_id", "last_update", leaderboard.age_seconds(F.lit(as_of), "last_update").alias("age_seconds"))
 
 
 def feed_leaderboard(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Each feed's current leaderboard: latest rating, change, band, age and rank per term."""
     as_of = as_of or _as_of_default(spark, data_dir)
     state = leaderboard.merge_state(None, results(spark, data_dir))
     return leaderboard.leaderboard_from_state(state, F.lit(as_of))
 
 
 def leaderboard_snapshot(spark: SparkSession, data_dir: str, newer_than: int = 0) -> DataFrame:
+    """Per feed, the ranked leaderboard as one versioned snapshot newer than v."""
     return leaderboard.snapshot(feed_leaderboard(spark, data_dir), newer_than)
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's columns, rounded half away from zero."""
     return leaderboard.report(feed_leaderboard(spark, data_dir))
 
 
 def feed_rating_divergence(
     spark: SparkSession, data_dir: str, feed_a: str = "primary.r000", feed_b: str = "secondary.r000"
 ) -> DataFrame:
+    """Two feeds' latest ratings side by side, per term."""
     return leaderboard.divergence(latest_ratings(spark, data_dir), feed_a, feed_b)
 
 
 def orphan_feed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result names in the feeds that the catalogue does not know."""
     r = results(spark, data_dir)
     known = dims(spark, data_dir, with_lexicon=False).catalogue.broadcast_terms("term_id").withColumnRenamed("term_id", "name")
     o = r.join(known, "name", "left_anti")
