@@ -25,6 +25,7 @@ overwrites its outputs: no feed record is lost or repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -52,7 +53,14 @@ PARTIALS = T.StructType(
         T.StructField("mentions", T.LongType()),
     ]
 )
-MAX_TS = T.StructType([T.StructField("max_ts", T.TimestampType())])
+# One row per batch: its largest event time and the window-end range of its partial totals.
+BATCH_INDEX = T.StructType(
+    [
+        T.StructField("max_ts", T.TimestampType()),
+        T.StructField("min_end", T.TimestampType()),
+        T.StructField("max_end", T.TimestampType()),
+    ]
+)
 FEED_RECORDS = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -86,9 +94,18 @@ class RatingStream:
         return f"{self.out_dir}/feed/feed={self.feed}"
 
 
-def _prior_max(spark: SparkSession, layout: RatingStream, batch_id: int):
-    prior = store.read_batches(spark, layout.max_ts, MAX_TS, below=batch_id).agg(F.max("max_ts")).first()[0]
-    return prior
+def _index(spark: SparkSession, layout: RatingStream, batch_id: int) -> list[tuple[int, Row]]:
+    """(batch id, index row) of the committed batches before ``batch_id``: one small row each."""
+    ids = [i for i in store.batch_ids(spark, layout.max_ts) if i < batch_id]
+    if not ids:
+        return []
+    rows = (
+        spark.read.schema(T.StructType(BATCH_INDEX.fields + [T.StructField("batch", T.IntegerType())]))
+        .option("basePath", layout.max_ts)
+        .parquet(*[f"{layout.max_ts}/batch={i}" for i in ids])
+        .collect()
+    )
+    return sorted(((r["batch"], r) for r in rows), key=lambda x: x[0])
 
 
 def start_rating_stream(
@@ -118,7 +135,8 @@ def start_rating_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            prior = _prior_max(spark, layout, batch_id)
+            index = _index(spark, layout, batch_id)
+            prior = max((r["max_ts"] for _, r in index if r["max_ts"] is not None), default=None)
             posts = batch.withColumn("ts", F.col("received_at")) if by_arrival else batch
             # One pass for the scalars: the batch's largest event time and its arrival-range cuts.
             stats = posts.agg(F.max("ts").alias("max_ts"), arrival_cuts(F.col("received_at")).alias("cuts")).first()
@@ -129,16 +147,30 @@ def start_rating_stream(
                 carried = None if prior is None else F.unix_micros(F.lit(prior).cast("timestamp"))
                 kept = on_time(posts, m, lateness_s, prior_max_ts=carried, cuts=stats["cuts"] or [])
             store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
-            store.write_batch(spark.createDataFrame([(stats["max_ts"],)], MAX_TS), layout.max_ts, batch_id)
+            ends = (
+                spark.read.schema(PARTIALS)
+                .parquet(f"{layout.partials}/batch={batch_id}")
+                .agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi"))
+                .first()
+            )
+            row = (stats["max_ts"], ends["lo"], ends["hi"])
+            store.write_batch(spark.createDataFrame([row], BATCH_INDEX), layout.max_ts, batch_id)
             highs = [t for t in (prior, stats["max_ts"]) if t is not None]
             if not highs:
                 return
-            new_max = max(highs)
-            close_to = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {lateness_s} SECONDS")
-            closing = F.col("window_end") <= close_to
-            if prior is not None:
-                closing = closing & (F.col("window_end") > F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {lateness_s} SECONDS"))
-            totals = store.read_batches(spark, layout.partials, PARTIALS, upto=batch_id).where(closing)
+            lateness = dt.timedelta(seconds=lateness_s)
+            close_hi = max(highs) - lateness
+            close_lo = None if prior is None else prior - lateness
+            # Only batches holding windows that end in (close_lo, close_hi] are read.
+            ranges = [(i, r["min_end"], r["max_end"]) for i, r in index] + [(batch_id, ends["lo"], ends["hi"])]
+            wanted = [
+                i for i, lo, hi in ranges
+                if lo is not None and lo <= close_hi and (close_lo is None or hi > close_lo)
+            ]
+            closing = F.col("window_end") <= F.lit(close_hi).cast("timestamp")
+            if close_lo is not None:
+                closing = closing & (F.col("window_end") > F.lit(close_lo).cast("timestamp"))
+            totals = store.read_batch_ids(spark, layout.partials, PARTIALS, wanted).where(closing)
             closed = _final(totals, dims)
             if console:
                 for row in console_lines(closed).orderBy("window_end", "term_id").toLocalIterator():

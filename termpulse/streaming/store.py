@@ -53,3 +53,13 @@ def read_batches(
     return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(
         *[F.col(f.name) for f in schema.fields]
     )
+
+
+def read_batch_ids(spark: SparkSession, base: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+    """Rows of the given batches only."""
+    if not ids:
+        return spark.createDataFrame([], schema)
+    paths = [f"{base}/batch={i}" for i in sorted(set(ids))]
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(
+        *[F.col(f.name) for f in schema.fields]
+    )
