@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from termpulse.config import MatchOptions
 from termpulse.functions.text import clean_text, token_set
