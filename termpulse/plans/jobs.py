@@ -424,9 +424,18 @@ def result_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_records(rated_windows(spark, data_dir))
 
 
-def console_window_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window rating as a one-element JSON array line, the console form."""
-    return console_lines(rated_windows(spark, data_dir))
+def console_window_ratings(spark: SparkSession, data_dir: str, echo: bool = False) -> DataFrame:
+    """Each window rating as a one-element JSON array line, the console form.
+
+    With ``echo`` the lines are also printed, untruncated, in window order:
+    they stream to the driver one partition at a time, as Spark's console
+    sink does, so use it for inspection rather than at full scale.
+    """
+    lines = console_lines(rated_windows(spark, data_dir))
+    if echo:
+        for row in lines.orderBy("window_end", "term_id").toLocalIterator():
+            print(row["line"], flush=True)
+    return lines
 
 
 def current_best_terms(spark: SparkSession, data_dir: str) -> DataFrame:

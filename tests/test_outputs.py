@@ -75,3 +75,9 @@ def test_ratings_do_not_depend_on_partitioning(spark, data_dir):
         shuffled = base.orderBy(F.rand(seed)).repartition(n)
         got = rows_of_spark(with_rating(window_totals(pipeline.mentions(shuffled, dims))), cols)
         assert got == want
+
+
+def test_console_lines_print_untruncated(spark, data_dir, capsys):
+    lines = jobs.console_window_ratings(spark, data_dir, echo=True)
+    printed = [x for x in capsys.readouterr().out.splitlines() if x.startswith("[{")]
+    assert sorted(printed) == sorted(r.line for r in lines.collect())
