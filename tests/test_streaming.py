@@ -149,3 +149,23 @@ def test_json_lines_stream_source(spark, data_dir, scratch):
     cols = batch.columns
     assert rows_of_spark(spark.table("json_posts"), cols) == rows_of_spark(batch, cols)
     assert rows_of_spark(batch, cols) == rows_of_spark(jobs.posts(spark, data_dir), cols)
+
+
+def test_watermarked_stream_emits_every_window_once_closed(spark, scratch):
+    from termpulse.streaming.watermarked import start_watermarked_stream, watermarked_ratings
+
+    from .helpers import dimensions, posts
+
+    dims = dimensions(spark)
+    src = os.path.join(scratch, "posts")
+    # Made-up posts: four rated ones, then an unmatched post far later that closes every window.
+    first = posts(spark, [(1, 1, "kiwi good"), (2, 8, "kiwi melon bad"), (3, 17, "kiwi fine"), (4, 40, "melon fine")])
+    first.coalesce(1).write.parquet(f"{src}/a")
+    posts(spark, [(5, 200, "tick")]).coalesce(1).write.parquet(f"{src}/b")
+    stream = read_posts(spark, src + "/*", stream=True, max_files_per_trigger=1)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    q = start_watermarked_stream(watermarked_ratings(stream, dims, lateness_s=0), out, ck, {"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 16
+    assert got.where("term_id = 'kiwi'").count() == 7
