@@ -41,3 +41,34 @@ def round_half_away(value: Column | str, digits: int) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+US_PER_HOUR = 3_600_000_000
+US_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(US_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour holding an instant."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(US_PER_HOUR)).cast("bigint") * F.lit(US_PER_HOUR))
+
+
+def instant_micros(value) -> int | None:
+    """Epoch microseconds of a datetime (naive means UTC) or of an int already in microseconds."""
+    import datetime as dt
+
+    if value is None or isinstance(value, int):
+        return value
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def instant(us: int | None) -> Column:
+    """A timestamp literal from epoch microseconds."""
+    return F.timestamp_micros(F.lit(us).cast("bigint"))

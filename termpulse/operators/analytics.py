@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termpulse.functions.rating import BANDS, rating_band, sigmoid_rating
+from termpulse.functions.rating import BANDS, rating_band, sigmoid_rating, utc_day, utc_hour_start
 from termpulse.operators.leaderboard import rank_within
 
 
@@ -62,7 +62,7 @@ def co_mentions(mentions: DataFrame) -> DataFrame:
 
 def mention_volume(mentions: DataFrame) -> DataFrame:
     m = mentions.where(F.col("ts").isNotNull())
-    return m.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "term_id").agg(
+    return m.groupBy(utc_hour_start("ts").alias("hour_start"), "term_id").agg(
         F.count("*").alias("mentions"),
         F.count_distinct("user_id").alias("authors"),
         F.count_if(F.col("retweet_of").isNotNull()).alias("reposts"),
@@ -72,7 +72,7 @@ def mention_volume(mentions: DataFrame) -> DataFrame:
 
 def daily_summary(mentions: DataFrame) -> DataFrame:
     m = mentions.where(F.col("ts").isNotNull())
-    d = m.groupBy(F.to_date("ts").alias("day"), "term_id").agg(
+    d = m.groupBy(utc_day("ts").alias("day"), "term_id").agg(
         F.count("*").alias("mentions"),
         F.sum("score").cast("bigint").alias("score_sum"),
         F.count_if(F.col("score") > 0).alias("positive"),
@@ -85,7 +85,7 @@ def daily_summary(mentions: DataFrame) -> DataFrame:
 def approx_daily_authors(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per day and term (mergeable, fixed memory)."""
     m = mentions.where(F.col("ts").isNotNull())
-    return m.groupBy(F.to_date("ts").alias("day"), "term_id").agg(
+    return m.groupBy(utc_day("ts").alias("day"), "term_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("authors_approx")
     )
 
@@ -140,12 +140,12 @@ def band_counts(ratings: DataFrame) -> DataFrame:
     return b.groupBy("window_start").agg(*[F.count_if(F.col("band") == x).alias(x) for x in BANDS])
 
 
-def stale_terms(terms: DataFrame, mentions: DataFrame, as_of, threshold_s: int) -> DataFrame:
-    """Catalogue terms with no mention within ``threshold_s`` before ``as_of``, or none at all."""
+def stale_terms(terms: DataFrame, mentions: DataFrame, as_of_us: int, threshold_s: int) -> DataFrame:
+    """Catalogue terms with no mention within ``threshold_s`` before ``as_of_us`` (epoch µs), or none at all."""
     last = mentions.where(F.col("ts").isNotNull()).groupBy("term_id").agg(F.max("ts").alias("last_mention"))
     t = terms.select("term_id").join(last, "term_id", "left")
-    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {int(threshold_s)} SECONDS")
-    silent = (F.unix_micros(F.lit(as_of)) - F.unix_micros("last_mention")) / F.lit(1_000_000.0)
+    cutoff = F.timestamp_micros(F.lit(as_of_us - int(threshold_s) * 1_000_000).cast("bigint"))
+    silent = (F.lit(as_of_us) - F.unix_micros("last_mention")) / F.lit(1_000_000.0)
     return t.where(F.col("last_mention").isNull() | (F.col("last_mention") < cutoff)).select(
         "term_id", "last_mention", silent.alias("silent_seconds")
     )
@@ -181,7 +181,7 @@ def author_concentration(mentions: DataFrame) -> DataFrame:
     user id). A flooding account shows up as a share near one.
     """
     m = mentions.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-    per_author = m.groupBy(F.to_date("ts").alias("day"), "term_id", "user_id").agg(F.count("*").alias("n"))
+    per_author = m.groupBy(utc_day("ts").alias("day"), "term_id", "user_id").agg(F.count("*").alias("n"))
     top = per_author.groupBy("day", "term_id").agg(
         F.sum("n").alias("mentions"),
         F.max_by(F.struct("n", (-F.col("user_id")).alias("neg_user")), F.struct("n", (-F.col("user_id")).alias("neg_user"))).alias("top"),

@@ -506,10 +506,11 @@ def stale_terms(
 ) -> DataFrame:
     """Catalogue terms with no mention within the threshold before as_of, or none at all."""
     d = dims(spark, data_dir)
-    if as_of is None:
-        as_of = posts(spark, data_dir).agg(F.max("ts")).first()[0]
+    as_of_us = rating_fns.instant_micros(as_of)
+    if as_of_us is None:
+        as_of_us = posts(spark, data_dir).agg(F.max(F.unix_micros("ts"))).first()[0]
     m = pipeline.mentions(posts(spark, data_dir), d)
-    return analytics.stale_terms(d.catalogue.terms, m, as_of, threshold_s)
+    return analytics.stale_terms(d.catalogue.terms, m, as_of_us, threshold_s)
 
 
 # ---------------------------------------------------------------- model scorer
@@ -597,8 +598,12 @@ def model_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feeds and leaderboards
 
-def _as_of_default(spark: SparkSession, data_dir: str):
-    return feed_table(spark, data_dir).agg(F.max("emitted_at")).first()[0]
+def _as_of(spark: SparkSession, data_dir: str, as_of) -> F.Column:
+    """``as_of`` as a timestamp column; by default the latest emitted_at of the feed table."""
+    us = rating_fns.instant_micros(as_of)
+    if us is None:
+        us = feed_table(spark, data_dir).agg(F.max(F.unix_micros("emitted_at"))).first()[0]
+    return rating_fns.instant(us)
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -619,16 +624,15 @@ def leaderboard_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_age(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Seconds since each term's latest result, as of an instant."""
-    as_of = as_of or _as_of_default(spark, data_dir)
     l = latest_ratings(spark, data_dir)
-    return l.select("feed", "term_id", "last_update", leaderboard.age_seconds(F.lit(as_of), "last_update").alias("age_seconds"))
+    age = leaderboard.age_seconds(_as_of(spark, data_dir, as_of), "last_update")
+    return l.select("feed", "term_id", "last_update", age.alias("age_seconds"))
 
 
 def feed_leaderboard(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Each feed's current leaderboard: latest rating, change, band, age and rank per term."""
-    as_of = as_of or _as_of_default(spark, data_dir)
     state = leaderboard.merge_state(None, results(spark, data_dir))
-    return leaderboard.leaderboard_from_state(state, F.lit(as_of))
+    return leaderboard.leaderboard_from_state(state, _as_of(spark, data_dir, as_of))
 
 
 def leaderboard_snapshot(spark: SparkSession, data_dir: str, newer_than: int = 0) -> DataFrame:

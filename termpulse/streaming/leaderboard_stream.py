@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from termpulse.functions.rating import instant, instant_micros
 from termpulse.operators import leaderboard
 from termpulse.session import new_run_dir
 from termpulse.sources.feeds import decode_records, read_feed
@@ -69,9 +70,10 @@ def current_leaderboard(spark: SparkSession, out_dir: str, as_of=None) -> DataFr
     state = _latest_state(spark, f"{out_dir}/state")
     if state is None:
         state = spark.createDataFrame([], STATE)
-    if as_of is None:
-        as_of = store.read_batches(spark, f"{out_dir}/as_of", AS_OF).agg(F.max("as_of")).first()[0]
-    return leaderboard.leaderboard_from_state(state, F.lit(as_of).cast("timestamp"))
+    us = instant_micros(as_of)
+    if us is None:
+        us = store.read_batches(spark, f"{out_dir}/as_of", AS_OF).agg(F.max(F.unix_micros("as_of"))).first()[0]
+    return leaderboard.leaderboard_from_state(state, instant(us))
 
 
 def streaming_leaderboard(

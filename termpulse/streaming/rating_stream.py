@@ -25,7 +25,6 @@ overwrites its outputs: no feed record is lost or repeated.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -53,12 +52,13 @@ PARTIALS = T.StructType(
         T.StructField("mentions", T.LongType()),
     ]
 )
-# One row per batch: its largest event time and the window-end range of its partial totals.
+# One row per batch, in epoch microseconds: its largest event time and the
+# window-end range of its partial totals.
 BATCH_INDEX = T.StructType(
     [
-        T.StructField("max_ts", T.TimestampType()),
-        T.StructField("min_end", T.TimestampType()),
-        T.StructField("max_end", T.TimestampType()),
+        T.StructField("max_ts", T.LongType()),
+        T.StructField("min_end", T.LongType()),
+        T.StructField("max_end", T.LongType()),
     ]
 )
 FEED_RECORDS = T.StructType(
@@ -139,18 +139,20 @@ def start_rating_stream(
             prior = max((r["max_ts"] for _, r in index if r["max_ts"] is not None), default=None)
             posts = batch.withColumn("ts", F.col("received_at")) if by_arrival else batch
             # One pass for the scalars: the batch's largest event time and its arrival-range cuts.
-            stats = posts.agg(F.max("ts").alias("max_ts"), arrival_cuts(F.col("received_at")).alias("cuts")).first()
+            stats = posts.agg(
+                F.max(F.unix_micros("ts")).alias("max_ts"), arrival_cuts(F.col("received_at")).alias("cuts")
+            ).first()
             m = pipeline.mentions(posts, dims, "en", options, scorer)
             if by_arrival:
                 kept = m
             else:
-                carried = None if prior is None else F.unix_micros(F.lit(prior).cast("timestamp"))
+                carried = None if prior is None else F.lit(prior).cast("bigint")
                 kept = on_time(posts, m, lateness_s, prior_max_ts=carried, cuts=stats["cuts"] or [])
             store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
             ends = (
                 spark.read.schema(PARTIALS)
                 .parquet(f"{layout.partials}/batch={batch_id}")
-                .agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi"))
+                .agg(F.min(F.unix_micros("window_end")).alias("lo"), F.max(F.unix_micros("window_end")).alias("hi"))
                 .first()
             )
             row = (stats["max_ts"], ends["lo"], ends["hi"])
@@ -158,7 +160,7 @@ def start_rating_stream(
             highs = [t for t in (prior, stats["max_ts"]) if t is not None]
             if not highs:
                 return
-            lateness = dt.timedelta(seconds=lateness_s)
+            lateness = lateness_s * 1_000_000
             close_hi = max(highs) - lateness
             close_lo = None if prior is None else prior - lateness
             # Only batches holding windows that end in (close_lo, close_hi] are read.
@@ -167,9 +169,10 @@ def start_rating_stream(
                 i for i, lo, hi in ranges
                 if lo is not None and lo <= close_hi and (close_lo is None or hi > close_lo)
             ]
-            closing = F.col("window_end") <= F.lit(close_hi).cast("timestamp")
+            end_us = F.unix_micros("window_end")
+            closing = end_us <= F.lit(close_hi)
             if close_lo is not None:
-                closing = closing & (F.col("window_end") > F.lit(close_lo).cast("timestamp"))
+                closing = closing & (end_us > F.lit(close_lo))
             totals = store.read_batch_ids(spark, layout.partials, PARTIALS, wanted).where(closing)
             closed = _final(totals, dims)
             if console:

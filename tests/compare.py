@@ -53,7 +53,13 @@ def _norm(v, digits: int):
 
 
 def rows_of_spark(df, columns, digits: int = 9):
-    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.collect()), key=repr)
+    """Rows as normalised tuples; timestamps become epoch microseconds inside Spark, so no zone applies."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    sel = [F.unix_micros(c).alias(c) if isinstance(types[c], T.TimestampType) else F.col(c) for c in columns]
+    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.select(*sel).collect()), key=repr)
 
 
 def rows_of_duck(con, sql: str, columns, digits: int = 9):
