@@ -1,10 +1,10 @@
 """Scoring posts with the lexicon.
 
 A post's token set is looked up in the lexicon; unknown tokens score 0. By
-default a post scores the sum of the **distinct score values** found: two
-different words both scoring 3 add 3, not 6, as the set semantics of the
-original job give. ``mode="distinct_tokens"`` sums the scores of the distinct
-tokens instead. Scores are not clamped.
+default a post scores the sum of the **distinct score values** found: the
+looked-up values form a set too, so two different words both scoring 3 add
+3, not 6. ``mode="distinct_tokens"`` sums the scores of the distinct tokens
+instead. Scores are not clamped.
 
 When the lexicon is small enough (it is counted first) the words are inlined
 as one hashed IN-set per score value and the score is computed within the
