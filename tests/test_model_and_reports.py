@@ -12,6 +12,7 @@ from .helpers import dimensions, posts
 
 
 def test_longest_sentence_rules(spark):
+    # Made-up cleaned posts.
     df = spark.createDataFrame(
         [("kiwi is good. kiwi is awful today. ok",), ("kiwi good. awful one. x",), ("no break here",), ("a.b! c? d",)], "cleaned string"
     )
@@ -33,6 +34,7 @@ def test_classifier_accuracy_and_range(spark, data_dir_sf001):
 
 
 def test_classifier_without_a_label_stays_in_range(spark):
+    # Made-up labelled sentences with labels 1 to 3 only.
     rows = [(i, f"word{i % 3} shared text", i % 3 + 1) for i in range(1, 60)]
     labeled = spark.createDataFrame(rows, "sentence_id long, text string, label int")
     model = model_ops.train(labeled)
@@ -91,6 +93,7 @@ def test_lexicon_path_has_no_python_and_no_shuffle_before_windows(spark):
 
 def test_co_mentions_count_copies(spark):
     dims = dimensions(spark)
+    # Made-up posts; the first is delivered twice.
     p = posts(spark, [(1, 1, "kiwi melon bad"), (1, 1, "kiwi melon bad"), (2, 2, "kiwi melon watermelon good")])
     got = sorted(tuple(r) for r in analytics.co_mentions(pipeline.mentions(p, dims)).collect())
     assert got == [("kiwi", "melon", 3, -3), ("kiwi", "watermelon", 1, 3), ("melon", "watermelon", 1, 3)]

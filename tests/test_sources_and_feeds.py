@@ -54,6 +54,7 @@ def test_raw_text_lines(spark, scratch):
 
 
 def _ratings(spark):
+    # Made-up window ratings, with a quoted and a non-ASCII display name.
     rows = [
         (dt.datetime(2024, 1, 1, 0, 0, 40), "kiwi", 'The "Kiwi" Club', "https://example.org/kiwi.jpg", 0.5, 2),
         (dt.datetime(2024, 1, 1, 0, 0, 40), "apple", "Äpfel", "https://example.org/a.jpg", 0.25, 1),

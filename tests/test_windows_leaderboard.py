@@ -37,6 +37,7 @@ EXPECTED = [
 
 @pytest.fixture(scope="module")
 def mentions(spark):
+    # Made-up posts at 1, 8, 17 and 40 seconds.
     p = posts(spark, [(1, 1, "kiwi good"), (2, 8, "kiwi melon bad"), (3, 17, "kiwi fine"), (4, 40, "melon fine")])
     return pipeline.mentions(p, dimensions(spark)).cache()
 
