@@ -161,8 +161,10 @@ def arrival_buckets(narrow: DataFrame, buckets: int, cuts: list[float] | None =
     probs = quantile_probs(buckets)
     if cuts is None:
         cuts = narrow.approxQuantile("_ra", probs, 1.0 / (4 * buckets)) if probs else []
-    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_ra_d", outputCol="_bd")
+    inner = sorted({float(c) for c in cuts if c is not None})
+    if not inner:
+        return lambda df: df.withColumn("_b", F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf")] + inner + [float("inf")], inputCol="_ra_d", outputCol="_bd")
 
     def add(df: DataFrame) -> DataFrame:
         out = bucketizer.transform(df.withColumn("_ra_d", F.col("_ra").cast("double")))

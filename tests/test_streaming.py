@@ -169,3 +169,20 @@ def test_watermarked_stream_emits_every_window_once_closed(spark, scratch):
     got = spark.read.parquet(out)
     assert got.count() == 16
     assert got.where("term_id = 'kiwi'").count() == 7
+
+
+def test_stream_survives_an_empty_batch(spark, data_dir, posts_by_arrival, scratch):
+    src = os.path.join(scratch, "posts")
+    os.makedirs(src)
+    pq.write_table(posts_by_arrival.slice(0, 0), os.path.join(src, "chunk-0000.parquet"))
+    n = posts_by_arrival.num_rows
+    pq.write_table(posts_by_arrival.slice(0, n // 2), os.path.join(src, "chunk-0001.parquet"))
+    pq.write_table(posts_by_arrival.slice(n // 2, 1), os.path.join(src, "chunk-0002.parquet"))
+    pq.write_table(posts_by_arrival.slice(n // 2 + 1), os.path.join(src, "chunk-0003.parquet"))
+    dims = pipeline.load_dimensions(spark, data_dir)
+    layout = rating_stream.RatingStream(os.path.join(scratch, "job"))
+    stream = read_posts(spark, src, stream=True, max_files_per_trigger=1)
+    rating_stream.start_rating_stream(spark, stream, dims, layout, trigger={"availableNow": True}).awaitTermination()
+    cols = jobs.ENRICHED_COLUMNS
+    got = rating_stream.final_ratings(spark, layout, dims)
+    assert rows_of_spark(got, cols) == rows_of_spark(_batch_expectation(spark, data_dir, dims), cols)
