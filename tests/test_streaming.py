@@ -186,3 +186,25 @@ def test_stream_survives_an_empty_batch(spark, data_dir, posts_by_arrival, scrat
     cols = jobs.ENRICHED_COLUMNS
     got = rating_stream.final_ratings(spark, layout, dims)
     assert rows_of_spark(got, cols) == rows_of_spark(_batch_expectation(spark, data_dir, dims), cols)
+
+
+def test_leaderboard_stream_resumes_from_checkpoint(spark, data_dir, scratch):
+    t = pq.read_table(os.path.join(data_dir, "feed_results.parquet"))
+    files = _split(t, os.path.join(scratch, "all"), 4)
+    src = os.path.join(scratch, "feed")
+    os.makedirs(src)
+    out = os.path.join(scratch, "board")
+
+    def run():
+        stream = read_feed(spark, src, stream=True, max_files_per_trigger=1)
+        leaderboard_stream.start_leaderboard_stream(spark, stream, out, trigger={"availableNow": True}).awaitTermination()
+
+    for i, f in enumerate(files[:2]):
+        os.link(f, os.path.join(src, f"chunk-{i:04d}.parquet"))
+    run()
+    for i, f in enumerate(files[2:], start=2):
+        os.link(f, os.path.join(src, f"chunk-{i:04d}.parquet"))
+    run()
+    cols = leaderboard.LEADERBOARD_COLUMNS
+    got = leaderboard_stream.current_leaderboard(spark, out)
+    assert rows_of_spark(got, cols) == rows_of_spark(jobs.feed_leaderboard(spark, data_dir), cols)
