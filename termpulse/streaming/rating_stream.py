@@ -52,8 +52,8 @@ PARTIALS = T.StructType(
         T.StructField("mentions", T.LongType()),
     ]
 )
-# One row per batch, in epoch microseconds: its largest event time and the
-# window-end range of its partial totals.
+# One row per batch, in epoch microseconds: its largest event time and bounds
+# on the window ends of its partial totals.
 BATCH_INDEX = T.StructType(
     [
         T.StructField("max_ts", T.LongType()),
@@ -140,7 +140,9 @@ def start_rating_stream(
             posts = batch.withColumn("ts", F.col("received_at")) if by_arrival else batch
             # One pass for the scalars: the batch's largest event time and its arrival-range cuts.
             stats = posts.agg(
-                F.max(F.unix_micros("ts")).alias("max_ts"), arrival_cuts(F.col("received_at")).alias("cuts")
+                F.max(F.unix_micros("ts")).alias("max_ts"),
+                F.min(F.unix_micros("ts")).alias("min_ts"),
+                arrival_cuts(F.col("received_at")).alias("cuts"),
             ).first()
             m = pipeline.mentions(posts, dims, "en", options, scorer)
             if by_arrival:
@@ -149,13 +151,11 @@ def start_rating_stream(
                 carried = None if prior is None else F.lit(prior).cast("bigint")
                 kept = on_time(posts, m, lateness_s, prior_max_ts=carried, cuts=stats["cuts"] or [])
             store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
-            ends = (
-                spark.read.schema(PARTIALS)
-                .parquet(f"{layout.partials}/batch={batch_id}")
-                .agg(F.min(F.unix_micros("window_end")).alias("lo"), F.max(F.unix_micros("window_end")).alias("hi"))
-                .first()
-            )
-            row = (stats["max_ts"], ends["lo"], ends["hi"])
+            # Every window holding an event time ts ends in (ts, ts + length], so the
+            # batch's event-time range bounds the window ends of its partial totals.
+            lo = stats["min_ts"]
+            hi = None if stats["max_ts"] is None else stats["max_ts"] + spec.length_s * 1_000_000
+            row = (stats["max_ts"], lo, hi)
             store.write_batch(spark.createDataFrame([row], BATCH_INDEX), layout.max_ts, batch_id)
             highs = [t for t in (prior, stats["max_ts"]) if t is not None]
             if not highs:
@@ -164,7 +164,7 @@ def start_rating_stream(
             close_hi = max(highs) - lateness
             close_lo = None if prior is None else prior - lateness
             # Only batches holding windows that end in (close_lo, close_hi] are read.
-            ranges = [(i, r["min_end"], r["max_end"]) for i, r in index] + [(batch_id, ends["lo"], ends["hi"])]
+            ranges = [(i, r["min_end"], r["max_end"]) for i, r in index] + [(batch_id, lo, hi)]
             wanted = [
                 i for i, lo, hi in ranges
                 if lo is not None and lo <= close_hi and (close_lo is None or hi > close_lo)
