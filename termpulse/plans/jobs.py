@@ -378,10 +378,15 @@ def rated_windows(
     spec: WindowSpec = DEFAULT_WINDOW,
     options: MatchOptions = MatchOptions(),
     scorer=None,
+    mode: str = "distinct_scores",
 ) -> DataFrame:
-    """Window ratings with display name and image (ENRICHED_COLUMNS)."""
+    """Window ratings with display name and image (ENRICHED_COLUMNS).
+
+    ``mode`` picks the lexicon scoring ("distinct_scores" or "distinct_tokens");
+    ``scorer`` replaces the lexicon altogether (e.g. the sentence classifier).
+    """
     d = dims(spark, data_dir, with_lexicon=scorer is None)
-    m = pipeline.mentions(posts(spark, data_dir), d, "en", options, scorer=scorer)
+    m = pipeline.mentions(posts(spark, data_dir), d, "en", options, scorer=scorer, mode=mode)
     r = with_rating(window_totals(m, spec))
     return pipeline.enrich(r, d.catalogue).select(*ENRICHED_COLUMNS)
 
@@ -393,6 +398,7 @@ def backfill_term_ratings(
     out_dir: str | None = None,
     options: MatchOptions = MatchOptions(),
     scorer=None,
+    mode: str = "distinct_scores",
 ) -> DataFrame:
     """Rate every window of the whole post table and write the feed records.
 
@@ -402,7 +408,7 @@ def backfill_term_ratings(
     replaces the feed's records.
     """
     out_dir = out_dir or new_run_dir(spark, "backfill")
-    ratings = rated_windows(spark, data_dir, DEFAULT_WINDOW, options, scorer)
+    ratings = rated_windows(spark, data_dir, DEFAULT_WINDOW, options, scorer, mode)
     ratings.write.mode("overwrite").parquet(f"{out_dir}/ratings")
     written = spark.read.parquet(f"{out_dir}/ratings")
     write_feed(feed_records(written, feed), f"{out_dir}/feed")
