@@ -34,7 +34,7 @@ from termpulse.session import new_run_dir, shared_dir
 from termpulse.sources.feeds import decode_records, read_feed
 from termpulse.sources.posts import dedupe_posts as dedupe_post_rows
 from termpulse.sources.posts import read_posts as read_post_table
-from termpulse.sources.posts import validate_posts as split_valid_posts
+from termpulse.sources.posts import write_validated
 from termpulse.sources.tables import read_table, table_path
 from termpulse.schemas import LABELED_SENTENCES
 
@@ -80,10 +80,8 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write usable posts and the quarantine to their own tables; return the quarantine."""
     out_dir = out_dir or new_run_dir(spark, "validated-posts")
-    clean, quarantine = split_valid_posts(posts(spark, data_dir))
-    clean.write.parquet(f"{out_dir}/posts_clean")
-    quarantine.write.parquet(f"{out_dir}/posts_quarantine")
-    return spark.read.parquet(f"{out_dir}/posts_quarantine")
+    _clean_path, quarantine_path = write_validated(posts(spark, data_dir), out_dir)
+    return spark.read.parquet(quarantine_path)
 
 
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
