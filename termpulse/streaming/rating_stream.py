@@ -212,6 +212,13 @@ def emitted_feed(spark: SparkSession, layout: RatingStream) -> DataFrame:
     return store.read_batches(spark, layout.feed_path, FEED_RECORDS).select(F.lit(layout.feed).alias("feed"), "*")
 
 
+def write_quarantines(dims: pipeline.Dimensions, layout: RatingStream) -> None:
+    """Keep the catalogue and lexicon lines the job could not use, with line number and reason."""
+    dims.term_quarantine.write.mode("overwrite").parquet(f"{layout.out_dir}/quarantine/terms")
+    if dims.lexicon_quarantine is not None:
+        dims.lexicon_quarantine.write.mode("overwrite").parquet(f"{layout.out_dir}/quarantine/lexicon")
+
+
 def stream_term_ratings(
     spark: SparkSession,
     data_dir: str,
@@ -222,6 +229,7 @@ def stream_term_ratings(
     """Run the rating stream over the posts table until it is drained; return every window's rating."""
     layout = RatingStream(out_dir or new_run_dir(spark, "rating-stream"))
     dims = pipeline.load_dimensions(spark, data_dir)
+    write_quarantines(dims, layout)
     stream = read_posts(spark, table_path(data_dir, "posts"), stream=True, max_files_per_trigger=max_files_per_trigger)
     q = start_rating_stream(spark, stream, dims, layout, console=console, trigger={"availableNow": True})
     q.awaitTermination()

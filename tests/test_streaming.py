@@ -208,3 +208,13 @@ def test_leaderboard_stream_resumes_from_checkpoint(spark, data_dir, scratch):
     cols = leaderboard.LEADERBOARD_COLUMNS
     got = leaderboard_stream.current_leaderboard(spark, out)
     assert rows_of_spark(got, cols) == rows_of_spark(jobs.feed_leaderboard(spark, data_dir), cols)
+
+
+def test_stream_job_keeps_quarantined_lines(spark, data_dir, scratch):
+    out = os.path.join(scratch, "job")
+    rating_stream.stream_term_ratings(spark, data_dir, out_dir=out)
+    terms = spark.read.parquet(f"{out}/quarantine/terms")
+    lexicon = spark.read.parquet(f"{out}/quarantine/lexicon")
+    assert terms.count() == jobs.term_quarantine(spark, data_dir).count()
+    assert lexicon.count() == jobs.lexicon_quarantine(spark, data_dir).count()
+    assert set(terms.columns) == {"line_no", "line", "reason"}
