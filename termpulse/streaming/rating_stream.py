@@ -25,6 +25,7 @@ overwrites its outputs: no feed record is lost or repeated.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -212,11 +213,16 @@ def emitted_feed(spark: SparkSession, layout: RatingStream) -> DataFrame:
     return store.read_batches(spark, layout.feed_path, FEED_RECORDS).select(F.lit(layout.feed).alias("feed"), "*")
 
 
-def write_quarantines(dims: pipeline.Dimensions, layout: RatingStream) -> None:
-    """Keep the catalogue and lexicon lines the job could not use, with line number and reason."""
-    dims.term_quarantine.write.mode("overwrite").parquet(f"{layout.out_dir}/quarantine/terms")
+def write_quarantines(dims: pipeline.Dimensions, layout: RatingStream) -> str:
+    """Keep the catalogue and lexicon lines the job could not use, with line number and reason.
+
+    Each start of the job writes a fresh folder under ``quarantine/``; earlier ones are left alone.
+    """
+    base = f"{layout.out_dir}/quarantine/run-{uuid.uuid4().hex[:12]}"
+    dims.term_quarantine.write.parquet(f"{base}/terms")
     if dims.lexicon_quarantine is not None:
-        dims.lexicon_quarantine.write.mode("overwrite").parquet(f"{layout.out_dir}/quarantine/lexicon")
+        dims.lexicon_quarantine.write.parquet(f"{base}/lexicon")
+    return base
 
 
 def stream_term_ratings(

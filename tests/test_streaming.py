@@ -213,8 +213,9 @@ def test_leaderboard_stream_resumes_from_checkpoint(spark, data_dir, scratch):
 def test_stream_job_keeps_quarantined_lines(spark, data_dir, scratch):
     out = os.path.join(scratch, "job")
     rating_stream.stream_term_ratings(spark, data_dir, out_dir=out)
-    terms = spark.read.parquet(f"{out}/quarantine/terms")
-    lexicon = spark.read.parquet(f"{out}/quarantine/lexicon")
+    (run,) = os.listdir(f"{out}/quarantine")
+    terms = spark.read.parquet(f"{out}/quarantine/{run}/terms")
+    lexicon = spark.read.parquet(f"{out}/quarantine/{run}/lexicon")
     assert terms.count() == jobs.term_quarantine(spark, data_dir).count()
     assert lexicon.count() == jobs.lexicon_quarantine(spark, data_dir).count()
     assert set(terms.columns) == {"line_no", "line", "reason"}
