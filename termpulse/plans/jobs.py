@@ -667,21 +667,22 @@ def orphan_feed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_leaderboard_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge the decoded feed into a state table keyed by feed and term; return the final state."""
+    """Merge the decoded feed into the state table keyed by feed and term; return the merged state.
+
+    The state folder keeps one version per merge (``batch=<n>``). A merge
+    reads the latest version, folds the new results in and writes the next
+    version, so merging the same results again leaves the state unchanged.
+    """
+    from termpulse.streaming import store
+    from termpulse.streaming.leaderboard_stream import STATE
+
     state_dir = state_dir or new_run_dir(spark, "leaderboard-state")
-    state = leaderboard.merge_state(None, results(spark, data_dir))
-    state.write.parquet(f"{state_dir}/v0")
-    s = spark.read.parquet(f"{state_dir}/v0")
+    versions = store.batch_ids(spark, state_dir)
+    prior = spark.read.schema(STATE).parquet(f"{state_dir}/batch={versions[-1]}") if versions else None
+    merged = leaderboard.merge_state(prior, results(spark, data_dir))
+    version = versions[-1] + 1 if versions else 0
+    store.write_batch(merged, state_dir, version)
+    s = spark.read.schema(STATE).parquet(f"{state_dir}/batch={version}")
     return s.select(
         "feed", "term_id", "rating", "mentions", leaderboard.state_change(s).alias("change"), "last_seq", "last_update"
     )
-
-
-def term_rating_drift(spark: SparkSession, data_dir: str, trailing_days: int = 7) -> DataFrame:
-    """Daily rating of each term against its trailing week, to flag sudden swings."""
-    return analytics.rating_drift(analytics.daily_summary(mentions(spark, data_dir)), trailing_days)
-
-
-def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each term's daily mentions written by its most active author."""
-    return analytics.author_concentration(mentions(spark, data_dir))

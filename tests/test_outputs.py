@@ -81,3 +81,10 @@ def test_console_lines_print_untruncated(spark, data_dir, capsys):
     lines = jobs.console_window_ratings(spark, data_dir, echo=True)
     printed = [x for x in capsys.readouterr().out.splitlines() if x.startswith("[{")]
     assert sorted(printed) == sorted(r.line for r in lines.collect())
+
+
+def test_upsert_twice_changes_nothing(spark, data_dir, scratch):
+    cols = ["feed", "term_id", "rating", "mentions", "change", "last_seq", "last_update"]
+    first = rows_of_spark(jobs.upsert_leaderboard_state(spark, data_dir, state_dir=scratch), cols)
+    second = rows_of_spark(jobs.upsert_leaderboard_state(spark, data_dir, state_dir=scratch), cols)
+    assert first == second
