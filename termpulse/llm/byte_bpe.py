@@ -141,12 +141,15 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """The tokens of a rank file by rank: each line has a token's bytes in base 64 and its rank."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def load_codec(rank_file: str) -> BytePairCodec:
-    """The codec of a rank file: one line per token, its bytes in base 64 and its rank."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return BytePairCodec(ranks)
+    return BytePairCodec(read_ranks(rank_file))
 
 
 def encode(text: Column, rank_file: str | None = None) -> Column:
@@ -181,6 +184,10 @@ def round_trip(docs: DataFrame, rank_file: str | None = None, id_column: str = "
     The ids are digested as decimal numbers joined by commas. Encodes and
     decodes in one pass, so ids never leave the Python worker.
     """
+    return docs.select(F.col(id_column), _digests(F.col(text), rank_file).alias("__d")).select(id_column, "__d.*")
+
+
+def _digests(text: Column, rank_file: str | None) -> Column:
     path = rank_file or default_rank_file()
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
@@ -195,4 +202,10 @@ def round_trip(docs: DataFrame, rank_file: str | None = None, id_column: str = "
                 rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select(F.col(id_column), digests(F.col(text)).alias("__d")).select(id_column, "__d.*")
+    return digests(text)
+
+
+def tokenised(docs: DataFrame, rank_file: str | None = None, text: str = "text") -> DataFrame:
+    """The documents with their token ids in ``token_ids`` in place of the text."""
+    kept = [c for c in docs.columns if c not in (text, "token_ids")]
+    return docs.select(*kept, encode(F.col(text), rank_file).alias("token_ids"))

@@ -21,8 +21,13 @@ from termpulse.llm.tables import join_counted
 from termpulse.session import new_run_dir
 from termpulse.streaming import store
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, in stores that take no more space than they fill.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Order in which equal texts are preferred: longest, then smallest id, then first locator.
 PREFERENCE = ("less_chars", "doc_id", "file", "row")
@@ -67,8 +72,9 @@ def update_state(spark: SparkSession, folder: str) -> None:
     def changed(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, f"{folder}/changes", batch_id)
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             _classes(log, "digest")
@@ -79,7 +85,8 @@ def update_state(spark: SparkSession, folder: str) -> None:
             .start()
         )
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termpulse.llm import byte_bpe, exact_dedup, host_rules, main_text
+from termpulse.llm import byte_bpe, exact_dedup, host_rules, language_id, main_text, packing, source_mix, web_archive
 from termpulse.llm.tables import read
 
 
@@ -30,3 +30,23 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids, and of the text they decode to."""
     return byte_bpe.round_trip(read(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated so that small sources weigh more, in random order."""
+    return source_mix.mix(read(spark, data_dir, "documents"))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as rows of token ids for training."""
+    return packing.packed_tokens(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What compressed web archives of all pages hold, read back from them."""
+    return web_archive.archive_pages(read(spark, data_dir, "pages"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network trained on part of their labels."""
+    return language_id.identify(read(spark, data_dir, "documents"))
