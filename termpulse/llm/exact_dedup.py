@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termpulse.llm.tables import join_counted
+from termpulse.llm.tables import join_counted, written
 from termpulse.session import new_run_dir
 from termpulse.streaming import store
 
@@ -118,16 +118,23 @@ def exact_duplicates(
     update_state(spark, folder)
     log, classes = spark.read.parquet(f"{folder}/log"), current_classes(spark, folder)
 
-    hits = classes.where("group_size > 1").select("digest")
+    hits = written(classes.where("group_size > 1"), "repeated-digests")
     contents = _located(docs, id_column, text).withColumn("digest", digest(F.col("content")))
     bytes_differ = F.min("content") != F.max("content")
-    clashing = join_counted(contents, hits, "digest", "left_semi").groupBy("digest").agg(bytes_differ.alias("clash"))
+    clashing = join_counted(contents, hits.select("digest"), "digest", "left_semi").groupBy("digest").agg(bytes_differ.alias("clash"))
     clashing = clashing.where("clash").select("digest").checkpoint()
     if clashing.isEmpty():
-        return _verdicts(log.join(classes, "digest"))
+        return _verdicts(_with_classes(log, hits))
     mixed = contents.join(clashing, "digest", "left_semi")
     told_apart = mixed.join(_classes(mixed, "digest", "content"), ["digest", "content"]).drop("content")
-    return _verdicts(log.join(clashing, "digest", "left_anti").join(classes, "digest").unionByName(told_apart))
+    return _verdicts(_with_classes(log.join(clashing, "digest", "left_anti"), hits).unionByName(told_apart))
+
+
+def _with_classes(log: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each document with the one that stays of its class; a class of one needs no lookup."""
+    found = join_counted(log, hits, "digest", "left")
+    itself = F.struct(*PREFERENCE)
+    return found.withColumns({"keep": F.coalesce("keep", itself), "group_size": F.coalesce("group_size", F.lit(1))})
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

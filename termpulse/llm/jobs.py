@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termpulse.llm import byte_bpe, exact_dedup, host_rules, language_id, main_text, packing, source_mix, web_archive
+from termpulse.llm import byte_bpe, exact_dedup, host_rules, language_id, main_text, ngram_join, packing, source_mix, web_archive
 from termpulse.llm.tables import read
 
 
@@ -50,3 +50,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a network trained on part of their labels."""
     return language_id.identify(read(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 percent of their four-word shingles."""
+    return ngram_join.similar_documents(read(spark, data_dir, "documents"), words=4, percent=85)
