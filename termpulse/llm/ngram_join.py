@@ -9,8 +9,9 @@ differently over the range of hashes. What is left is verified once, on the
 whole sets.
 
 A group of many near copies would make a pair of any two of them. So each
-shared n-gram first links its documents to one of them. Later pairs are only
-those between documents not yet connected.
+document is first compared with one other only, a pivot that many documents of
+its n-grams have in common. After that, pairs are only made between documents
+not yet connected.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ COUNTERS = 1 << 20
 PARTS = 64
 #: Ranges of hashes over which sets are compared by counts.
 RANGES = 64
+#: Rounds in which a document is compared with one other, before all pairs left are.
+PIVOT_ROUNDS = 2
 
 _SKETCH_SHIFT = np.uint64(64 - 20)
 _RANGE_SHIFT = np.uint64(64 - 6)
@@ -141,6 +144,41 @@ def _similar(pairs: DataFrame, docs: DataFrame, spreads: DataFrame, words: int,
     return written(both(grams, near, "grams").where(shared("grams_a", "grams_b") >= enough).select("a", "b"), "similar-pairs")
 
 
+def _open_entries(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Entries with the root of their component, for n-grams whose documents are not all in one."""
+    if roots is None:
+        return entries.withColumn("root", F.col("id"))
+    rooted = written(
+        entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).select(*entries.columns, "root"),
+        "rooted-entries",
+    )
+    open_ = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return written(rooted.join(open_.select("gram"), "gram"), "open-entries")
+
+
+def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """At most one pair per document: with the pivot of its n-grams that it shares most of them with."""
+    pivots = entries.groupBy("gram").agg(F.max(F.struct("id", "n", "place", "root")).alias("pivot")).select("gram", "pivot.*")
+    met = entries.alias("x").join(written(pivots, "pivots").alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
+    met = met.where(_plausible("x", "y", percent)).groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("pivot")).count()
+    best = met.groupBy("id").agg(F.max(F.struct("count", "pivot")).alias("best"))
+    return best.select(F.greatest("id", "best.pivot").alias("a"), F.least("id", "best.pivot").alias("b")).distinct()
+
+
+def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs from different components that share an n-gram.
+
+    Each n-gram's documents outside its largest component meet all others, so
+    a large component is never paired with itself.
+    """
+    sizes = entries.groupBy("gram", "root").count().groupBy("gram").agg(F.max(F.struct("count", "root")).alias("largest"))
+    largest = written(sizes.select("gram", F.col("largest.root").alias("main")), "largest-components")
+    outside = written(entries.join(largest, "gram").where("root != main").drop("main"), "outside-entries")
+    met = outside.alias("x").join(entries.alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
+    met = met.where(_plausible("x", "y", percent)).select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
+    return met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+
+
 def similar_documents(
     docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -162,29 +200,22 @@ def similar_documents(
     )
 
     entries = distinct.select("id", "n", F.posexplode("prefix").alias("place", "gram"))
-    pivots = entries.groupBy("gram").agg(F.min("id").alias("least"), F.max("id").alias("pivot")).where("least < pivot")
-    pivots = written(pivots.select("gram", "pivot"), "shared-grams")
-    entries = written(join_counted(entries, pivots, "gram"), "gram-entries")
+    met = entries.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram")
+    entries = written(entries.join(met, "gram"), "gram-entries")
     spreads = distinct.select("id", "n", "spread")
 
-    to_pivot = entries.where("id != pivot").alias("x").join(
-        entries.where("id = pivot").alias("y"), "gram"
-    ).where(_plausible("x", "y", percent))
-    tried = written(to_pivot.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pivot-pairs")
-    links = _similar(tried, docs, spreads, words, percent)
-    roots = components(links)
-
-    rooted = entries.join(roots.withColumnRenamed("member", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rooted = written(rooted, "rooted-entries")
-    mixed = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_ = written(join_counted(rooted, written(mixed.select("gram"), "mixed-grams"), "gram", "left_semi"), "open-entries")
-    across = open_.alias("x").join(open_.alias("y"), "gram").where(F.col("x.id") > F.col("y.id"))
-    across = across.where((F.col("x.root") != F.col("y.root")) & _plausible("x", "y", percent))
-    pairs = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    known = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _similar(written(pairs.join(known, ["a", "b"], "left_anti"), "open-pairs"), docs, spreads, words, percent)
-
-    roots = components(links.union(more)).withColumnRenamed("member", "id")
+    roots = tried = links = None
+    for rounds_left in range(PIVOT_ROUNDS, -1, -1):
+        open_ = _open_entries(entries, roots)
+        pairs = (_pivot_pairs if rounds_left else _remaining_pairs)(open_, percent)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = written(pairs, "new-pairs")
+        found = _similar(pairs, docs, spreads, words, percent)
+        tried = pairs if tried is None else tried.union(pairs)
+        links = found if links is None else links.union(found)
+        roots = components(links).withColumnRenamed("member", "id")
+
     classes = distinct.select("set_digest", "id").join(roots, "id", "left")
     classes = written(classes.select("set_digest", F.coalesce("root", "id").alias("root")), "set-components")
     return (
