@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termpulse.llm import byte_bpe, exact_dedup, host_rules, language_id, main_text, ngram_join, packing, source_mix, web_archive
+from termpulse.llm import byte_bpe, exact_dedup, host_rules, language_id, main_text, ngram_join, packing, repeated_text, source_mix, web_archive
 from termpulse.llm.tables import read
 
 
@@ -55,3 +55,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 percent of their four-word shingles."""
     return ngram_join.similar_documents(read(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_text.without_repeats(read(spark, data_dir, "documents"))

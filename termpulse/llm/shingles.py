@@ -32,6 +32,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def rolling_sums(content: np.ndarray) -> np.ndarray:
+    """Sums over the first bytes of a text, from which ``span_hashes`` hashes any part of it."""
+    return np.concatenate([np.zeros(1, "u8"), np.cumsum(_BYTE[content] * _powers(len(content))[0])])
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to before each end; equal bytes have equal hashes in any text."""
+    return mixed((sums[ends] - sums[starts]) * _powers(len(sums))[1][starts])
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash for each word of the text, in order."""
     content = np.frombuffer((text or "").encode().lower(), "u1")
@@ -40,9 +50,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     space = np.concatenate([[True], _IS_SPACE[content], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _powers(len(content))
-    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(_BYTE[content] * powers)])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    return span_hashes(rolling_sums(content), starts, ends)
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
