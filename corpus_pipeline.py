@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termpulse.llm import byte_bpe, exact_dedup, host_rules
+from termpulse.llm import byte_bpe, exact_dedup, host_rules, ngram_join, source_mix
 from termpulse.llm.tables import read, written
 
 
@@ -22,14 +22,26 @@ def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return exact_dedup.first_copies(docs)
 
 
+def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one of each group of documents that share most of their five-word shingles."""
+    return ngram_join.one_per_group(docs)
+
+
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents so that small sources weigh more, in random order."""
+    return source_mix.mix(docs).select(*docs.columns)
+
+
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the length and digest of the text they decode to."""
+    """The documents with token ids in place of their text."""
     return byte_bpe.tokenised(docs)
 
 
 STAGES = [
     ("quality rules", quality),
     ("exact dedup", exact),
+    ("near dedup", near),
+    ("source mix", mix),
     ("tokens", tokens),
 ]
 
