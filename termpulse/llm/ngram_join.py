@@ -9,8 +9,8 @@ differently over the range of hashes. What is left is verified once, on the
 whole sets.
 
 A group of many near copies would make a pair of any two of them. So each
-document is first compared with one other only, a pivot that many documents of
-its n-grams have in common. After that, pairs are only made between documents
+document is first compared with a few others only, pivots that its n-grams draw
+from the documents that have them. After that, pairs are only made between documents
 not yet connected.
 """
 
@@ -38,8 +38,8 @@ COUNTERS = 1 << 20
 PARTS = 64
 #: Ranges of hashes over which sets are compared by counts.
 RANGES = 64
-#: Rounds in which a document is compared with one other, before all pairs left are.
-PIVOT_ROUNDS = 2
+#: Rounds in which a document is compared with a few others, before all pairs left are; and how many others.
+PIVOT_ROUNDS, PIVOTS = 4, 8
 
 _SKETCH_SHIFT = np.uint64(64 - 20)
 _RANGE_SHIFT = np.uint64(64 - 6)
@@ -156,13 +156,19 @@ def _open_entries(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
     return written(rooted.join(open_.select("gram"), "gram"), "open-entries")
 
 
-def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """At most one pair per document: with the pivot of its n-grams that it shares most of them with."""
-    pivots = entries.groupBy("gram").agg(F.max(F.struct("id", "n", "place", "root")).alias("pivot")).select("gram", "pivot.*")
-    met = entries.alias("x").join(written(pivots, "pivots").alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
+def _pivot_pairs(entries: DataFrame, percent: int, seed: int) -> DataFrame:
+    """Up to ``PIVOTS`` pairs per document: with those pivots of its n-grams that it shares most of them with.
+
+    Every n-gram draws its own pivot, another one for each seed, so members of a large group meet many different ones.
+    """
+    draw = F.xxhash64(F.lit(seed), "id", "gram").alias("draw")
+    pivots = entries.groupBy("gram").agg(F.max(F.struct(draw, "id", "n", "place", "root")).alias("pivot"))
+    pivots = written(pivots.select("gram", "pivot.*"), "pivots")
+    met = entries.alias("x").join(pivots.alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
     met = met.where(_plausible("x", "y", percent)).groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("pivot")).count()
-    best = met.groupBy("id").agg(F.max(F.struct("count", "pivot")).alias("best"))
-    return best.select(F.greatest("id", "best.pivot").alias("a"), F.least("id", "best.pivot").alias("b")).distinct()
+    ranked = F.sort_array(F.collect_list(F.struct("count", "pivot")), asc=False)
+    best = met.groupBy("id").agg(F.slice(ranked, 1, PIVOTS).alias("best")).select("id", F.explode("best.pivot").alias("pivot"))
+    return best.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
 
 
 def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -207,7 +213,7 @@ def similar_documents(
     roots = tried = links = None
     for rounds_left in range(PIVOT_ROUNDS, -1, -1):
         open_ = _open_entries(entries, roots)
-        pairs = (_pivot_pairs if rounds_left else _remaining_pairs)(open_, percent)
+        pairs = _pivot_pairs(open_, percent, rounds_left) if rounds_left else _remaining_pairs(open_, percent)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = written(pairs, "new-pairs")
