@@ -140,12 +140,16 @@ def band_counts(ratings: DataFrame) -> DataFrame:
     return b.groupBy("window_start").agg(*[F.count_if(F.col("band") == x).alias(x) for x in BANDS])
 
 
-def stale_terms(terms: DataFrame, mentions: DataFrame, as_of_us: int, threshold_s: int) -> DataFrame:
-    """Catalogue terms with no mention within ``threshold_s`` before ``as_of_us`` (epoch µs), or none at all."""
+def stale_terms(terms: DataFrame, mentions: DataFrame, as_of_us: int | None, threshold_s: int) -> DataFrame:
+    """Catalogue terms with no mention within ``threshold_s`` before ``as_of_us`` (epoch µs), or none at all.
+
+    Without an instant (no post has a time), no term has a mention and all are listed.
+    """
     last = mentions.where(F.col("ts").isNotNull()).groupBy("term_id").agg(F.max("ts").alias("last_mention"))
     t = terms.select("term_id").join(last, "term_id", "left")
-    cutoff = F.timestamp_micros(F.lit(as_of_us - int(threshold_s) * 1_000_000).cast("bigint"))
-    silent = (F.lit(as_of_us) - F.unix_micros("last_mention")) / F.lit(1_000_000.0)
+    as_of = F.lit(as_of_us).cast("bigint")
+    cutoff = F.timestamp_micros(as_of - int(threshold_s) * 1_000_000)
+    silent = (as_of - F.unix_micros("last_mention")) / F.lit(1_000_000.0)
     return t.where(F.col("last_mention").isNull() | (F.col("last_mention") < cutoff)).select(
         "term_id", "last_mention", silent.alias("silent_seconds")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def held_out_rows(labeled: DataFrame) -> DataFrame:
 NUM_FEATURES = 1 << 12
 
 
-def classifier_pipeline(num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> Pipeline:
+def classifier_pipeline(labels: list[int], num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{N}']+", toLowercase=True),
@@ -55,14 +55,23 @@ def classifier_pipeline(num_features: int = NUM_FEATURES, smoothing: float = 1.0
             NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_prediction",
                        probabilityCol="_probability", rawPredictionCol="_raw", smoothing=smoothing,
                        modelType="multinomial"),
+            IndexToString(inputCol="_prediction", outputCol="_label_name", labels=[str(x) for x in labels]),
         ]
     )
 
 
 def train(labeled: DataFrame, **params) -> PipelineModel:
-    """Fit on the training rows. Labels are used as class indices, so predictions stay in 0..4."""
-    rows = training_rows(labeled).select("text", F.col("label").cast("double").alias("_label"))
-    return classifier_pipeline(**params).fit(rows)
+    """Fit on the training rows; only labels that occur there are predicted.
+
+    Without training rows every sentence is neutral.
+    """
+    rows = training_rows(labeled).select("text", "label")
+    labels = sorted(r["label"] for r in rows.select("label").distinct().collect())
+    if not labels:
+        labels = [2]
+        rows = labeled.sparkSession.createDataFrame([("", 2)], "text string, label int")
+    index = F.array_position(F.array(*map(F.lit, labels)), F.col("label")) - 1
+    return classifier_pipeline(labels, **params).fit(rows.select("text", index.cast("double").alias("_label")))
 
 
 def label_counts(labeled: DataFrame) -> DataFrame:
@@ -84,7 +93,7 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str = "text", out: st
             x = x.withColumnRenamed("text", "_own_text")
         # Null-safe: the optimizer may evaluate this before filters that drop empty rows.
         x = x.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
-    scored = with_columns_once(model.transform(x), **{out: F.col("_prediction").cast("int")})
+    scored = with_columns_once(model.transform(x), **{out: F.col("_label_name").cast("int")})
     if text_col != "text":
         scored = scored.drop("text")
         if "text" in cols:

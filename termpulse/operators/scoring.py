@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from termpulse.functions.sets import sql_ident, sql_in
 from termpulse.operators.dims import Lexicon
 from termpulse.operators.once import with_columns_once
+from termpulse.schemas import ROW_KEY
 
 MODES = ("distinct_scores", "distinct_tokens")
 
@@ -50,16 +51,13 @@ def score_posts(posts: DataFrame, lexicon: Lexicon, mode: str = "distinct_scores
     """Add ``out`` (bigint) to posts carrying ``tokens``."""
     if lexicon.groups is not None:
         return with_columns_once(posts, **{out: score_expr(lexicon, "tokens", mode)})
-    # Unbounded lexicon: look tokens up with a join, then regroup by row.
-    rows = posts.withColumn("_row", F.monotonically_increasing_id())
-    hits = rows.select("_row", F.explode("tokens").alias("word")).join(lexicon.broadcast_words(), "word")
+    # Unbounded lexicon: look tokens up with a join, then regroup by post.
+    tokens = posts.select(*ROW_KEY, F.explode("tokens").alias("word")).distinct()
+    hits = tokens.join(lexicon.broadcast_words(), "word")
     agg = F.sum_distinct("score") if mode == "distinct_scores" else F.sum("score")
-    per_row = hits.groupBy("_row").agg(agg.cast("bigint").alias(out))
-    return (
-        rows.join(per_row, "_row", "left")
-        .withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
-        .drop("_row")
-    )
+    per_row = hits.groupBy(*ROW_KEY).agg(agg.cast("bigint").alias(out))
+    scored = posts.join(per_row, list(ROW_KEY), "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
+    return scored.select(*posts.columns, out)
 
 
 def token_scores(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -281,22 +281,22 @@ def filter_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage, from raw posts to mentions, in one result row."""
     d = dims(spark, data_dir)
     p = posts(spark, data_dir)
-    staged = matching.with_candidates(pipeline.prepare(p, None), d.catalogue)
-    staged = add_scores(staged, d.lexicon)
-    english = F.col("lang") == F.lit(config.DEFAULT_LANG)
-    matched = english & (F.size("_cand") > 0)
+    prepared = pipeline.prepare(p, config.DEFAULT_LANG)
+    scored = add_scores(pipeline.matched_posts(prepared, d.catalogue), d.lexicon)
     post_level = p.agg(
         F.count("*").alias("input_rows"), F.count_if(F.col("lang") == F.lit(config.DEFAULT_LANG)).alias("english_rows")
     )
-    prepared_level = staged.agg(
-        F.count_if(english).alias("nonempty_rows"),
-        F.count_if(matched).alias("matched_rows"),
-        F.count_if(matched & (F.col("score") > 0)).alias("positive_rows"),
-        F.count_if(matched & (F.col("score") < 0)).alias("negative_rows"),
+    prepared_level = prepared.agg(F.count("*").alias("nonempty_rows"))
+    matched_level = scored.agg(
+        F.count("*").alias("matched_rows"),
+        F.count_if(F.col("score") > 0).alias("positive_rows"),
+        F.count_if(F.col("score") < 0).alias("negative_rows"),
     )
     mention_level = mentions(spark, data_dir).agg(F.count("*").alias("mention_rows"))
     cols = ["input_rows", "english_rows", "nonempty_rows", "matched_rows", "mention_rows", "positive_rows", "negative_rows"]
-    u = post_level.unionByName(prepared_level, allowMissingColumns=True).unionByName(mention_level, allowMissingColumns=True)
+    u = post_level
+    for level in (prepared_level, matched_level, mention_level):
+        u = u.unionByName(level, allowMissingColumns=True)
     return u.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
@@ -428,12 +428,12 @@ def result_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_records(rated_windows(spark, data_dir))
 
 
-def console_window_ratings(spark: SparkSession, data_dir: str, echo: bool = False) -> DataFrame:
+def console_window_ratings(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Each window rating as a one-element JSON array line, the console form.
 
-    With ``echo`` the lines are also printed, untruncated, in window order:
-    they stream to the driver one partition at a time, as Spark's console
-    sink does, so use it for inspection rather than at full scale.
+    The lines are also printed, untruncated, in window order, unless ``echo``
+    is off: they stream to the driver one partition at a time, so it never
+    holds all of them.
     """
     lines = console_lines(rated_windows(spark, data_dir))
     if echo:

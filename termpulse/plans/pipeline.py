@@ -23,6 +23,7 @@ from termpulse.operators.dims import Catalogue, Lexicon
 from termpulse.operators.filters import drop_empty
 from termpulse.operators.once import with_columns_once
 from termpulse.operators.scoring import score_posts
+from termpulse.schemas import ROW_KEY
 from termpulse.sources.catalogue import parse_lexicon, parse_terms, read_lines
 from termpulse.sources.tables import table_path
 
@@ -104,9 +105,8 @@ def matched_posts(prepared: DataFrame, catalogue: Catalogue, options: MatchOptio
     inline = catalogue.phrase_set if options.phrases else catalogue.synonym_set
     if inline is not None:
         return matching.matching_rows(x)
-    rows = x.withColumn("_row", F.monotonically_increasing_id())
-    hit = matching.explode_terms(rows, catalogue, options.phrases).select("_row").distinct()
-    return rows.join(hit, "_row", "left_semi").drop("_row")
+    hit = matching.explode_terms(x, catalogue, options.phrases).select(*ROW_KEY).distinct()
+    return x.join(hit, list(ROW_KEY), "left_semi").select(*x.columns)
 
 
 def lexicon_scorer(lexicon: Lexicon, mode: str = "distinct_scores") -> Scorer:

@@ -94,3 +94,6 @@ LABELED_SENTENCES = T.StructType(
         T.StructField("label", T.IntegerType()),
     ]
 )
+
+# Post rows that are equal in these columns are copies of each other.
+ROW_KEY = ("post_id", "received_at")

@@ -31,9 +31,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or else a folder inside the SQL warehouse.
+    """The session's checkpoint folder, which all executors of a cluster must share.
 
-    Both are shared by every executor of a cluster; neither is machine-local.
+    Only a local session may go without: it uses a folder inside its SQL warehouse.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(conf)
             path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/termpulse"
     return path
 

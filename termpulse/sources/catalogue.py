@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from termpulse.schemas import LINES
 from termpulse.sources.tables import read_table
 
-# An optional minus sign followed by ASCII digits.
-INTEGER_PATTERN = "^-?[0-9]+$"
+# An optional minus sign followed by ASCII digits, and no line break after them.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -26,11 +26,12 @@ def read_feed(
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("payload"))
-    return records.withColumn("_arr", F.try_variant_get(v, "$", "array<variant>")).withColumn(
+    # The parser stops after the first value. Inside an array, anything behind it is an error or one more element.
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",0]"))), "$", "array<variant>")
+    return records.withColumn("_arr", F.try_variant_get(F.get(both, 0), "$", "array<variant>")).withColumn(
         "_reason",
         F.when(F.col("payload").isNull(), "null_payload")
-        .when(v.isNull(), "invalid_json")
+        .when(both.isNull() | (F.size(both) != 2), "invalid_json")
         .when(F.col("_arr").isNull(), "not_array"),
     )
 

@@ -24,6 +24,7 @@ def test_unbounded_dimensions_give_the_same_mentions(spark, data_dir, monkeypatc
     assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     assert rows_of_spark(got, cols) == want
     assert rows_of_spark(pipeline.mentions(p, big, options=MatchOptions(phrases=True)), cols) == want_phrases
+    assert rows_of_spark(pipeline.mentions(p.repartition(7), big), cols) == want
     totals = ["window_start", "window_end", "term_id", "score_sum", "mentions"]
     assert rows_of_spark(window_totals(got), totals) == rows_of_spark(window_totals(pipeline.mentions(p, base)), totals)
 
