@@ -4,9 +4,9 @@ Each text becomes its set of n-gram hashes, and texts with equal sets are one
 from then on. The n-grams of a set are ordered from rare to common. If two sets
 are similar enough, they share an n-gram among the first few of each, so only
 those are joined. A pair found is dropped at once if the sizes are too far
-apart, if too little can follow the shared n-gram, or if the sets are spread too
-differently over the range of hashes. What is left is verified once, on the
-whole sets.
+apart, if too little can follow the shared n-gram, if too many parities of the
+sets differ, or if the sets are spread too differently over the range of hashes.
+What is left is verified once, on the whole sets.
 
 A group of many near copies would make a pair of any two of them. So each
 document is first compared with a few others only, pivots that its n-grams draw
@@ -38,11 +38,14 @@ COUNTERS = 1 << 20
 PARTS = 64
 #: Ranges of hashes over which sets are compared by counts.
 RANGES = 64
+#: Ranges of hashes for which the join itself knows whether a set has an odd number of n-grams there.
+PARITIES = 256
 #: Rounds in which a document is compared with a few others, before all pairs left are; and how many others.
 PIVOT_ROUNDS, PIVOTS = 4, 8
 
 _SKETCH_SHIFT = np.uint64(64 - 20)
 _RANGE_SHIFT = np.uint64(64 - 6)
+_PARITY_SHIFT = np.uint64(64 - 8)
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -79,12 +82,12 @@ def document_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, digest of the set, its rarest n-grams in order, and counts over ranges of hashes."""
+    """Per document: set size, digest of the set, its rarest n-grams in order, and counts and parities over ranges of hashes."""
     scale = docs.sparkSession.sparkContext.broadcast(document_counts(docs, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_digest", "prefix", "spread"]
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+        names = ["doc_id", "n_shingles", "set_digest", "prefix", "spread", "parity"]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
             for doc_id, grams in _sets(batch, words):
@@ -92,11 +95,13 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((grams, scale.value[(grams >> _SKETCH_SHIFT).astype("i8")]))[:first]
                 spread = np.bincount((grams >> _RANGE_SHIFT).astype("i8"), minlength=RANGES).astype("<u4")
+                odd = np.bincount((grams >> _PARITY_SHIFT).astype("i8"), minlength=PARITIES) & 1
                 digest = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, n, digest, grams[order].view("i8"), spread.tobytes()))
+                rows.append((doc_id, n, digest, grams[order].view("i8"), spread.tobytes(), np.packbits(odd.astype("u1")).view("i8")))
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_digest binary, prefix array<long>, spread binary")
+    schema = "doc_id long, n_shingles long, set_digest binary, prefix array<long>, spread binary, parity array<long>"
+    return docs.mapInArrow(sign, schema)
 
 
 def _needed(n_a: Column, n_b: Column, percent: int) -> Column:
@@ -105,10 +110,16 @@ def _needed(n_a: Column, n_b: Column, percent: int) -> Column:
 
 
 def _plausible(a: str, b: str, percent: int) -> Column:
-    """Sizes close enough, and enough n-grams from the shared one on."""
+    """Sizes close enough, enough n-grams from the shared one on, and few parities that differ.
+
+    Every n-gram that only one of two sets has changes one parity, so no more of them can differ.
+    """
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     rest = F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (rest >= _needed(n_a, n_b, percent))
+    needed = _needed(n_a, n_b, percent)
+    words = [F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITIES // 64)]
+    close = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+    return close & (rest >= needed) & (sum(words[1:], words[0]) <= n_a + n_b - 2 * needed)
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, spreads: DataFrame, words: int, percent: int) -> DataFrame:
@@ -162,7 +173,7 @@ def _pivot_pairs(entries: DataFrame, percent: int, seed: int) -> DataFrame:
     Every n-gram draws its own pivot, another one for each seed, so members of a large group meet many different ones.
     """
     draw = F.xxhash64(F.lit(seed), "id", "gram").alias("draw")
-    pivots = entries.groupBy("gram").agg(F.max(F.struct(draw, "id", "n", "place", "root")).alias("pivot"))
+    pivots = entries.groupBy("gram").agg(F.max(F.struct(draw, "id", "n", "place", "root", "parity")).alias("pivot"))
     pivots = written(pivots.select("gram", "pivot.*"), "pivots")
     met = entries.alias("x").join(pivots.alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
     met = met.where(_plausible("x", "y", percent)).groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("pivot")).count()
@@ -198,14 +209,12 @@ def similar_documents(
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = written(signatures(docs, words, percent), "signatures")
-    first = F.min(F.struct("doc_id", "n_shingles", "prefix", "spread")).alias("first")
+    first = F.min(F.struct("doc_id", "n_shingles", "prefix", "spread", "parity")).alias("first")
     distinct = signed.where("n_shingles > 0").groupBy("set_digest").agg(first)
-    distinct = written(
-        distinct.select("set_digest", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), "first.prefix", "first.spread"),
-        "distinct-sets",
-    )
+    id_and_size = F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n")
+    distinct = written(distinct.select("set_digest", *id_and_size, "first.prefix", "first.spread", "first.parity"), "distinct-sets")
 
-    entries = distinct.select("id", "n", F.posexplode("prefix").alias("place", "gram"))
+    entries = distinct.select("id", "n", "parity", F.posexplode("prefix").alias("place", "gram"))
     met = entries.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram")
     entries = written(entries.join(met, "gram"), "gram-entries")
     spreads = distinct.select("id", "n", "spread")
