@@ -10,8 +10,9 @@ There, shards of stretches are sorted into Burrows-Wheeler transforms of their
 own and merged without sorting suffixes again: starting from the shards side by
 side, each round puts all suffixes in order of one more byte, by following
 every row to that of the byte before. Rows that a round leaves in one interval
-have a common prefix of as many bytes as there were rounds; after ``LENGTH``
-rounds, the intervals left are the repeated strings.
+have a common prefix of as many bytes as there were rounds. A row alone in its
+interval is settled, and so is the one before it in the next round, so only
+the others go on; after ``LENGTH`` rounds, they are the repeated strings.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from termpulse.llm.tables import join_counted, written
 #: Bytes of a string that counts as repeated.
 LENGTH = 100
 #: Bytes of an anchor.
-ANCHOR = 32
+ANCHOR = 48
 #: Bytes in a transform that is sorted by itself, and bytes merged together unless one anchor has more.
 SHARD_BYTES, MERGED_BYTES = 32 << 10, 128 << 10
 
@@ -81,26 +82,24 @@ class Transform:
 
 
 def repeated_intervals(shards: list[np.ndarray], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes of the shards (as offsets into their concatenation) ordered by ``length`` bytes, and their interval numbers."""
+    """The strings of ``length`` bytes that the shards have twice or more: their offsets into the concatenated shards, and interval numbers."""
     transforms = [Transform(s) for s in shards]
     offsets = np.cumsum([0, *map(len, shards)])[:-1]
     before = np.concatenate([t.before for t in transforms])
-    row_before = np.concatenate([t.row_before + o for t, o in zip(transforms, offsets)]).astype("i4")
+    row_before = np.concatenate([t.row_before + o for t, o in zip(transforms, offsets)])
     begins = np.concatenate([t.begins + o for t, o in zip(transforms, offsets)])
-    ends = np.flatnonzero(np.concatenate(shards)[begins] == END).astype("i4")
-    order = np.arange(len(before), dtype="i4")
-    interval = np.zeros(len(before), "i4")
+    order = np.arange(len(before))
+    interval = np.zeros(len(before), "i8")
     for _ in range(length):
         symbols = before[order]
         by_symbol = np.argsort(symbols, kind="stable")  # a counting sort, for bytes
+        by_symbol = by_symbol[: len(order) - np.count_nonzero(symbols == END)]  # no common prefix goes beyond an end
         symbols, interval = symbols[by_symbol], interval[by_symbol]
-        order = row_before[order[by_symbol]]
-        order[-len(ends) :] = ends
-        new = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
-        new[-len(ends) :] = True  # no common prefix goes beyond an end
-        interval = np.concatenate([np.zeros(1, "i4"), np.cumsum(new, dtype="i4")])
-        if interval[-1] == len(interval) - 1:
-            break
+        new = np.ones(len(by_symbol) + 1, bool)
+        new[1:-1] = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
+        shared = np.flatnonzero(~(new[1:] & new[:-1]))
+        order = row_before[order[by_symbol[shared]]]
+        interval = np.cumsum(new[:-1])[shared]
     return begins[order], interval
 
 
@@ -194,7 +193,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Earlier is a smaller id, or a smaller place in the same document.
     """
     rows = _stretch_rows(docs)
-    again = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+    again = written(rows.groupBy("anchor").count().where("count > 1").select("anchor"), "recurring-anchors")
     rows = written(rows.join(again, "anchor"), "repeated-anchors")
     first = F.min(F.struct("doc_id", "start", "strings")).alias("first")
     classes = written(rows.groupBy("anchor", "content").agg(first, F.count(F.lit(1)).alias("times")), "different-stretches")
