@@ -7,6 +7,8 @@ ordered by name. Windows without mentions give no record.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +42,10 @@ def feed_records(ratings: DataFrame, feed: str | None = None) -> DataFrame:
     return out
 
 
-def write_feed(records: DataFrame, path: str) -> None:
-    """Write feed records partitioned by feed; rewriting a feed replaces its records.
+def write_feed(records: DataFrame, path: str, feed: str) -> None:
+    """Write a feed's records as its partition of the feed table at ``path``.
 
-    Dynamic partition overwrite replaces only the partitions of the feeds
-    being written, so other feeds in the same table are untouched and a
-    rerun never duplicates records.
+    What an earlier run wrote for the feed is replaced, also when there are no
+    records now; other feeds in the table are untouched.
     """
-    (
-        records.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed")
-        .parquet(path)
-    )
+    records.write.mode("overwrite").parquet(f"{path}/feed={quote(feed, safe=' ')}")

@@ -10,12 +10,18 @@ Each micro-batch (``foreachBatch``):
 1. gives every row its watermark: the running maximum of earlier event times
    (the carried maximum of earlier batches, then within the batch in arrival
    order), minus the lateness; late rows are dropped;
-2. turns the rest into mentions (clean, match, score, fan out; no shuffle) and
-   sums them per window and term: these partial totals are written under
-   the batch's id;
-3. closes every window whose end is at or before the new watermark, sums
-   its partial totals over all batches and appends one feed record for it
-   (or prints it, in console mode).
+2. turns the rest into mentions (clean, match, score, fan out; no shuffle),
+   sums them per window and term and adds them to the totals of the windows
+   that the batch before left open;
+3. closes every window whose end is at or before the watermark of whatever
+   may still arrive, and appends one feed record for it (or prints it, in
+   console mode).
+
+A batch reads only what the one before it left: one row of progress and the
+totals of open windows. Rows that arrive at the same instant may lie in two
+batches, so the progress also has the largest event time before that instant.
+Batches must come in arrival order; one that goes back in time is logged, and
+its rows are judged like those of the latest instant.
 
 A window closed this way can receive no further row: any later row with an
 event time inside it is late by definition. Batch outputs are keyed by batch
@@ -25,6 +31,7 @@ overwrites its outputs: no feed record is lost or repeated.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -44,22 +51,25 @@ from termpulse.sources.posts import read_posts
 from termpulse.sources.tables import table_path
 from termpulse.streaming import store
 
-PARTIALS = T.StructType(
+log = logging.getLogger(__name__)
+
+TOTALS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
         T.StructField("term_id", T.StringType()),
         T.StructField("score_sum", T.LongType()),
         T.StructField("mentions", T.LongType()),
+        T.StructField("closed", T.BooleanType()),
     ]
 )
-# One row per batch, in epoch microseconds: its largest event time and bounds
-# on the window ends of its partial totals.
-BATCH_INDEX = T.StructType(
+# One row per batch, in epoch microseconds: the latest arrival so far, and the
+# largest event time of all rows and of those that arrived before it.
+PROGRESS = T.StructType(
     [
+        T.StructField("last_arrival", T.LongType()),
         T.StructField("max_ts", T.LongType()),
-        T.StructField("min_end", T.LongType()),
-        T.StructField("max_end", T.LongType()),
+        T.StructField("max_ts_before", T.LongType()),
     ]
 )
 FEED_RECORDS = T.StructType(
@@ -83,30 +93,31 @@ class RatingStream:
         return f"{self.out_dir}/checkpoint"
 
     @property
-    def partials(self) -> str:
-        return f"{self.out_dir}/state/partials"
+    def totals(self) -> str:
+        return f"{self.out_dir}/state/totals"
 
     @property
-    def max_ts(self) -> str:
-        return f"{self.out_dir}/state/max_ts"
+    def progress(self) -> str:
+        return f"{self.out_dir}/state/progress"
 
     @property
     def feed_path(self) -> str:
         return f"{self.out_dir}/feed/feed={self.feed}"
 
 
-def _index(spark: SparkSession, layout: RatingStream, batch_id: int) -> list[tuple[int, Row]]:
-    """(batch id, index row) of the committed batches before ``batch_id``: one small row each."""
-    ids = [i for i in store.batch_ids(spark, layout.max_ts) if i < batch_id]
-    if not ids:
-        return []
-    rows = (
-        spark.read.schema(T.StructType(BATCH_INDEX.fields + [T.StructField("batch", T.IntegerType())]))
-        .option("basePath", layout.max_ts)
-        .parquet(*[f"{layout.max_ts}/batch={i}" for i in ids])
-        .collect()
-    )
-    return sorted(((r["batch"], r) for r in rows), key=lambda x: x[0])
+def _largest(*values: int | None) -> int | None:
+    return max((v for v in values if v is not None), default=None)
+
+
+def _advance(before: Row, posts: DataFrame, last: int | None, max_ts: int | None) -> Row:
+    """Progress after a batch with this latest arrival and largest event time."""
+    if last is None:
+        return before
+    if before.last_arrival is not None and last < before.last_arrival:
+        return Row(**{**before.asDict(), "max_ts": _largest(before.max_ts, max_ts)})
+    earlier = posts.where(F.unix_micros("received_at") < F.lit(last)).agg(F.max(F.unix_micros("ts"))).first()[0]
+    carried = before.max_ts_before if last == before.last_arrival else before.max_ts
+    return Row(last_arrival=last, max_ts=_largest(before.max_ts, max_ts), max_ts_before=_largest(carried, earlier))
 
 
 def start_rating_stream(
@@ -136,46 +147,40 @@ def start_rating_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            index = _index(spark, layout, batch_id)
-            prior = max((r["max_ts"] for _, r in index if r["max_ts"] is not None), default=None)
+            before = Row(last_arrival=None, max_ts=None, max_ts_before=None)
+            left_open = spark.createDataFrame([], TOTALS)
+            if batch_id > 0:
+                before = spark.read.schema(PROGRESS).parquet(f"{layout.progress}/batch={batch_id - 1}").first()
+                left_open = store.read_batch_ids(spark, layout.totals, TOTALS, [batch_id - 1]).where("NOT closed")
             posts = batch.withColumn("ts", F.col("received_at")) if by_arrival else batch
-            # One pass for the scalars: the batch's largest event time and its arrival-range cuts.
-            stats = posts.agg(
+            # One pass for the scalars: arrivals, the largest event time and the arrival-range cuts.
+            stats = posts.where("ts IS NOT NULL").agg(
+                F.min(F.unix_micros("received_at")).alias("first"),
+                F.max(F.unix_micros("received_at")).alias("last"),
                 F.max(F.unix_micros("ts")).alias("max_ts"),
-                F.min(F.unix_micros("ts")).alias("min_ts"),
                 arrival_cuts(F.col("received_at")).alias("cuts"),
             ).first()
-            m = pipeline.mentions(posts, dims, "en", options, scorer)
-            if by_arrival:
-                kept = m
-            else:
-                carried = None if prior is None else F.lit(prior).cast("bigint")
-                kept = on_time(posts, m, lateness_s, prior_max_ts=carried, cuts=stats["cuts"] or [])
-            store.write_batch(window_totals(kept, spec), layout.partials, batch_id)
-            # Every window holding an event time ts ends in (ts, ts + length], so the
-            # batch's event-time range bounds the window ends of its partial totals.
-            lo = stats["min_ts"]
-            hi = None if stats["max_ts"] is None else stats["max_ts"] + spec.length_s * 1_000_000
-            row = (stats["max_ts"], lo, hi)
-            store.write_batch(spark.createDataFrame([row], BATCH_INDEX), layout.max_ts, batch_id)
-            highs = [t for t in (prior, stats["max_ts"]) if t is not None]
-            if not highs:
-                return
+            if None not in (stats["first"], before.last_arrival) and stats["first"] < before.last_arrival:
+                log.warning("batch %d has posts that arrived before those of earlier batches", batch_id)
+            kept = pipeline.mentions(posts, dims, "en", options, scorer)
+            if not by_arrival:
+                carried = None
+                if before.last_arrival is not None:
+                    newer = F.col("_ra") > F.lit(before.last_arrival)
+                    carried = F.when(newer, F.lit(before.max_ts)).otherwise(F.lit(before.max_ts_before).cast("bigint"))
+                kept = on_time(posts, kept, lateness_s, prior_max_ts=carried, cuts=stats["cuts"] or [])
+            now = _advance(before, posts, stats["last"], stats["max_ts"])
             lateness = lateness_s * 1_000_000
-            close_hi = max(highs) - lateness
-            close_lo = None if prior is None else prior - lateness
-            # Only batches holding windows that end in (close_lo, close_hi] are read.
-            ranges = [(i, r["min_end"], r["max_end"]) for i, r in index] + [(batch_id, lo, hi)]
-            wanted = [
-                i for i, lo, hi in ranges
-                if lo is not None and lo <= close_hi and (close_lo is None or hi > close_lo)
-            ]
+            close_lo, close_hi = (None if p.max_ts_before is None else p.max_ts_before - lateness for p in (before, now))
             end_us = F.unix_micros("window_end")
-            closing = end_us <= F.lit(close_hi)
+            is_closed = F.lit(False) if close_hi is None else end_us <= F.lit(close_hi)
+            totals = _summed(left_open.drop("closed").unionByName(window_totals(kept, spec))).withColumn("closed", is_closed)
+            store.write_batch(totals, layout.totals, batch_id, "closed")
+            store.write_batch(spark.createDataFrame([now], PROGRESS), layout.progress, batch_id)
+            closing = store.read_batch_ids(spark, layout.totals, TOTALS, [batch_id]).where("closed")
             if close_lo is not None:
-                closing = closing & (end_us > F.lit(close_lo))
-            totals = store.read_batch_ids(spark, layout.partials, PARTIALS, wanted).where(closing)
-            closed = _final(totals, dims)
+                closing = closing.where(end_us > F.lit(close_lo))
+            closed = _final(closing, dims)
             if console:
                 for row in console_lines(closed).orderBy("window_end", "term_id").toLocalIterator():
                     print(row["line"], flush=True)
@@ -193,11 +198,14 @@ def start_rating_stream(
     return writer.start()
 
 
-def _final(partials: DataFrame, dims: pipeline.Dimensions) -> DataFrame:
-    totals = partials.groupBy("window_start", "window_end", "term_id").agg(
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("window_start", "window_end", "term_id").agg(
         F.sum("score_sum").cast("bigint").alias("score_sum"), F.sum("mentions").cast("bigint").alias("mentions")
     )
-    r = with_rating(totals)
+
+
+def _final(totals: DataFrame, dims: pipeline.Dimensions) -> DataFrame:
+    r = with_rating(_summed(totals))
     return pipeline.enrich(r, dims.catalogue).select(
         "window_start", "window_end", "term_id", "display_name", "image_url", "score_sum", "mentions", "rating"
     )
@@ -205,7 +213,9 @@ def _final(partials: DataFrame, dims: pipeline.Dimensions) -> DataFrame:
 
 def final_ratings(spark: SparkSession, layout: RatingStream, dims: pipeline.Dimensions) -> DataFrame:
     """Every window rated so far, closed or still open: the stream's result when its input ends."""
-    return _final(store.read_batches(spark, layout.partials, PARTIALS), dims)
+    closed = store.read_batches(spark, layout.totals, TOTALS).where("closed")
+    left_open = store.read_batch_ids(spark, layout.totals, TOTALS, store.batch_ids(spark, layout.totals)[-1:]).where("NOT closed")
+    return _final(closed.union(left_open), dims)
 
 
 def emitted_feed(spark: SparkSession, layout: RatingStream) -> DataFrame:
@@ -230,7 +240,7 @@ def stream_term_ratings(
     data_dir: str,
     out_dir: str | None = None,
     console: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Run the rating stream over the posts table until it is drained; return every window's rating."""
     layout = RatingStream(out_dir or new_run_dir(spark, "rating-stream"))

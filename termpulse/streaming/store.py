@@ -36,8 +36,8 @@ def batch_ids(spark: SparkSession, base: str) -> list[int]:
     return sorted(ids)
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+def write_batch(df: DataFrame, base: str, batch_id: int, *partition_by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{base}/batch={batch_id}")
 
 
 def read_batches(

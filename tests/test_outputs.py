@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from termpulse.operators.windows import window_totals, with_rating
+from termpulse.operators.feed import write_feed
 from termpulse.plans import jobs, pipeline
 
 from .compare import rows_of_spark
@@ -53,6 +54,15 @@ def test_backfill_rerun_replaces_feed(spark, data_dir, scratch):
     assert feed.where("feed = 'g'").count() == first
 
 
+def test_feed_without_records_replaces_the_earlier_one(spark, scratch):
+    records = spark.createDataFrame([(1, "[]")], "seq long, payload string")
+    write_feed(records, scratch, "a=b")
+    write_feed(records, scratch, "other")
+    assert {r.feed for r in spark.read.parquet(scratch).collect()} == {"a=b", "other"}
+    write_feed(records.limit(0), scratch, "a=b")
+    assert {r.feed for r in spark.read.parquet(scratch).collect()} == {"other"}
+
+
 def test_snapshot_entries_are_the_leaderboard(spark, data_dir):
     board = jobs.feed_leaderboard(spark, data_dir)
     snaps = jobs.leaderboard_snapshot(spark, data_dir).collect()

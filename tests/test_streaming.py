@@ -58,6 +58,26 @@ def test_stream_equals_batch_with_per_row_lateness(spark, data_dir, posts_by_arr
     assert feed.groupBy("seq").count().where("count > 1").count() == 0
 
 
+def test_posts_of_one_instant_in_two_batches_do_not_make_each_other_late(spark, data_dir, scratch):
+    # Made-up posts (seconds of ts and of arrival): the third arrives with the second, the last one after both.
+    times = [(0, 0), (1000, 10), (100, 10), (100, 11)]
+    src = os.path.join(scratch, "posts")
+    for i, (ts, arrival) in enumerate(times):
+        row = spark.range(1).select(
+            F.lit(i).cast("long").alias("post_id"), F.timestamp_seconds(F.lit(ts)).alias("ts"), F.timestamp_seconds(F.lit(arrival)).alias("received_at"),
+            F.lit(1).cast("long").alias("user_id"), F.lit("en").alias("lang"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("long").alias("retweet_of"),
+        )
+        text = pq.read_table(os.path.join(data_dir, "term_lines.parquet"))["line"].to_pylist()
+        synonym = next(w for line in text if line and line.count("\t") == 3 and line.split("\t")[3] for w in line.split("\t")[2].split(",") if w.isalpha() and w.isascii() and w.islower())
+        row.withColumn("text", F.lit(synonym)).coalesce(1).write.mode("append").parquet(src)
+    dims = pipeline.load_dimensions(spark, data_dir)
+    layout = rating_stream.RatingStream(os.path.join(scratch, "job"))
+    stream = read_posts(spark, src, stream=True, max_files_per_trigger=1)
+    rating_stream.start_rating_stream(spark, stream, dims, layout, trigger={"availableNow": True}).awaitTermination()
+    got = rating_stream.final_ratings(spark, layout, dims).groupBy("term_id").agg(F.sum("mentions").alias("n")).collect()
+    assert {r.n for r in got} == {15}  # three posts that are not late, in five windows each
+
+
 def test_stream_resumes_without_lost_or_repeated_records(spark, data_dir, posts_by_arrival, scratch):
     src = os.path.join(scratch, "posts")
     files = _split(posts_by_arrival, os.path.join(scratch, "all"), 6)
