@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,12 +178,8 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose lower-cased text contains a lower-cased synonym: a prefilter that never drops a match."""
     d = dims(spark, data_dir, with_lexicon=False)
-    kws = d.catalogue.terms.select(F.explode(F.transform("synonyms", lambda s: F.lower(s))).alias("k")).distinct()
-    bound = kws.count()
-    if bound > config.MAX_INLINE_WORDS:
-        raise ValueError(f"{bound} keywords exceed the prefilter's bound of {config.MAX_INLINE_WORDS}")
-    words = [r["k"] for r in kws.collect()]
-    return keyword_filter(posts(spark, data_dir), words)
+    keywords = d.catalogue.terms.select(F.explode(F.transform("synonyms", lambda s: F.lower(s))).alias("keyword"))
+    return keyword_filter(posts(spark, data_dir), keywords)
 
 
 # ---------------------------------------------------------------- matching
@@ -400,16 +398,17 @@ def backfill_term_ratings(
 ) -> DataFrame:
     """Rate every window of the whole post table and write the feed records.
 
-    The ratings are written once to ``<out_dir>/ratings``; the feed records
-    (``<out_dir>/feed``, partitioned by feed name) are derived from that
-    table, so the pipeline runs once. Rerunning into the same ``out_dir``
-    replaces the feed's records.
+    The ratings are written once, to a new folder of each run; the feed
+    records (``<out_dir>/feed``, partitioned by feed name) are derived from
+    that table, so the pipeline runs once. Without ``out_dir``, the feeds of
+    one ``data_dir`` share a folder. A rerun replaces the feed's records.
     """
-    out_dir = out_dir or new_run_dir(spark, "backfill")
+    out_dir = out_dir or f"{shared_dir(spark)}/backfill/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     ratings = rated_windows(spark, data_dir, DEFAULT_WINDOW, options, scorer, mode)
-    ratings.write.mode("overwrite").parquet(f"{out_dir}/ratings")
-    written = spark.read.parquet(f"{out_dir}/ratings")
-    write_feed(feed_records(written, feed), f"{out_dir}/feed")
+    path = new_run_dir(spark, "backfill-ratings")
+    ratings.write.parquet(path)
+    written = spark.read.parquet(path)
+    write_feed(feed_records(written), f"{out_dir}/feed", feed)
     return written
 
 

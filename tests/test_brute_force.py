@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from termpulse import config
 from termpulse.plans import jobs
 
 SENTENCE_BREAK = re.compile(r"(?<=[.!?])[ \t\n\x0b\f\r]+")
@@ -21,6 +22,14 @@ def test_filter_keywords_brute_force_and_law(spark, data_dir):
     assert not (matched - got)
 
 
+def test_filter_keywords_joins_a_long_list(spark, data_dir, monkeypatch):
+    want = jobs.filter_keywords(spark, data_dir)
+    rows = Counter((r.post_id, r.received_at) for r in want.collect())
+    monkeypatch.setattr(config, "MAX_INLINE_WORDS", 1)
+    got = jobs.filter_keywords(spark, data_dir)
+    assert got.columns == want.columns and Counter((r.post_id, r.received_at) for r in got.collect()) == rows
+
+
 def test_split_and_longest_sentence_brute_force(spark, data_dir):
     posts = jobs.drop_empty(spark, data_dir).collect()
     want_split = Counter()
