@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,8 +24,8 @@ WINDOW = 3
 #: Characters in a window from which a page without an article element counts as running text.
 SURGE = 90
 
-#: Elements whose content is never text.
-RAW = "script|style|noscript|template|textarea|iframe|svg|select|head|title|object|math|canvas|audio|video"
+#: Elements whose content is never text. A head holds no other text, and its end tag may be missing.
+RAW = "script|style|noscript|template|textarea|iframe|svg|select|title|object|math|canvas|audio|video"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)/?>|</?[a-zA-Z][^>]*(?:>|\Z)",
@@ -39,29 +41,58 @@ BLOCKS = CONTAINERS | frozenset(
 )
 SPACES = frozenset("br td th img wbr".split())
 ARTICLES = frozenset(("article", "main"))
-#: Elements beside the text, and words in class, id or role that mark them.
+#: Elements beside the text, and words that mark them as a class, id or role.
 ASIDE = frozenset("nav footer aside form menu dialog fieldset".split())
-ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|advertorial|banner|sponsor(?:ed)?|promo(?:tion)?"
-    r"|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|subscription|signup|login"
-    r"|nav|navigation|navbar|menu|breadcrumbs?|pagination|pager|toolbar|sidebar|side-?bar|footer|contentinfo|complementary"
-    r"|comments?|commentlist|disqus|respond|replies|share|sharing|social|related|recommended|widget|search|skip-link)(?![a-z])",
-    re.IGNORECASE,
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertorial banner sponsor sponsored promo promotion"
+    " cookie cookies consent gdpr notice popup modal overlay newsletter subscribe subscription signup login"
+    " nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar side sidebar footer contentinfo"
+    " complementary comment comments commentlist disqus respond replies share sharing social related recommended"
+    " widget search skip".split()
 )
+#: Words that may stand beside those in a name, as in "site-footer"; others give it another sense, as in "related-work".
+PLACE_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container form global group holder icons inner item"
+    " items left link links list main mobile module page panel post posts primary region right row secondary section"
+    " site slot sticky top unit wrap wrapper".split()
+)
+NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.IGNORECASE)
+
+
+class Block(NamedTuple):
+    text: str
+    linked: int  # characters inside links
+    heading: int  # 1 to 6, or 0
+    element: int  # the innermost container
+
+
+class Element(NamedTuple):
+    parent: int
+    article: int  # the outermost article around it, or itself; 0 without one
+    aside: bool  # marked as beside the text
+
 
+@lru_cache(maxsize=10_000)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role as a whole says that its element is beside the text."""
+    words = [w for w in re.split(r"[-_]+", name.lower()) if w and not w[0].isdigit()]
+    return not ASIDE_WORDS.isdisjoint(words) and all(w in ASIDE_WORDS or w in PLACE_WORDS for w in words)
 
-def page_lines(html: str) -> Iterator[tuple[str, int, bool, bool]]:
-    """Blocks of a page in order: text, characters inside links, beside the text, inside an article."""
-    open_elements: list[tuple[str, bool, bool]] = []
-    beside = inside = False
+
+def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks of a page that have text, and its containers, outer ones first; number 0 is the page."""
+    blocks: list[Block] = []
+    elements = [Element(0, 0, False)]
+    opened = [("", 0)]
     parts: list[str] = []
-    linked = 0
+    linked = heading = at = 0
     in_link = False
-    at = 0
 
-    def block() -> tuple[str, int, bool, bool]:
+    def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
-        return text, min(linked, len(text)), beside, inside
+        if text:
+            blocks.append(Block(text, min(linked, len(text)), heading, opened[-1][1]))
+        parts.clear()
 
     for tag in MARKUP.finditer(html):
         if tag.start() > at:
@@ -74,23 +105,57 @@ def page_lines(html: str) -> Iterator[tuple[str, int, bool, bool]]:
         elif name in SPACES:
             parts.append(" ")
         elif name in BLOCKS:
-            yield block()
-            parts, linked = [], 0
+            end_block()
+            linked = 0
             if name not in CONTAINERS:
-                continue
-            if not closing:
-                open_elements.append((name, beside, inside))
-                if name in ARTICLES and not inside:
-                    beside, inside = False, True
-                elif name in ASIDE or name == "header" and not inside or ASIDE_NAMES.search(tag[4]):
-                    beside = True
-            elif any(name == opened for opened, _, _ in open_elements):
-                while True:
-                    opened, beside, inside = open_elements.pop()
-                    if opened == name:
-                        break
+                heading = int(name[1]) if name[1:].isdigit() and not closing else 0
+            elif not closing:
+                parent = opened[-1][1]
+                article = elements[parent].article or (len(elements) if name in ARTICLES else 0)
+                named = (n for found in NAMES.findall(tag[4]) for n in "".join(found).split())
+                aside = name in ASIDE or name == "header" and not article or any(map(names_aside, named))
+                opened.append((name, len(elements)))
+                elements.append(Element(parent, article, aside))
+            elif any(name == other for other, _ in opened):
+                while opened.pop()[0] != name:
+                    pass
     parts.append(html[at:])
-    yield block()
+    end_block()
+    return blocks, elements
+
+
+def beside_text(blocks: list[Block], elements: list[Element]) -> list[bool]:
+    """Which elements are beside the text, with all they hold.
+
+    A marked element that holds most of the page's text is not, if the page's
+    first heading is in it or nothing else on the page could be the text.
+    """
+    held = [0] * len(elements)
+    titled = [False] * len(elements)
+    for block in blocks:
+        held[block.element] += len(block.text) - block.linked
+        titled[block.element] |= block.heading == 1
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+        titled[elements[i].parent] |= titled[i]
+    marked = [e.aside for e in elements]
+
+    def spread() -> list[bool]:
+        beside = [False]
+        for i in range(1, len(elements)):
+            beside.append(marked[i] or beside[elements[i].parent])
+        return beside
+
+    beside = spread()
+    for i in range(1, len(elements)):
+        if marked[i] and 2 * held[i] > held[0]:
+            others = any(e.article and not b for e, b in zip(elements, beside)) or SURGE <= sum(
+                len(block.text) - block.linked for block in blocks if not beside[block.element]
+            )
+            if titled[i] or not others:
+                marked[i] = False
+                beside = spread()
+    return beside
 
 
 def main_text(html: str | None) -> str:
@@ -103,11 +168,12 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    lines = list(page_lines(html))
-    marked = any(inside and text and not beside for text, _, beside, inside in lines)
+    blocks, elements = page_blocks(html)
+    beside = beside_text(blocks, elements)
+    marked = any(elements[b.element].article and not beside[b.element] for b in blocks)
     sizes = [
-        0 if beside or (not inside if marked else 2 * linked > len(text)) else len(text)
-        for text, linked, beside, inside in lines
+        0 if beside[b.element] or (not elements[b.element].article if marked else 2 * b.linked > len(b.text)) else len(b.text)
+        for b in blocks
     ]
     stretches: list[tuple[int, int, int]] = []  # the largest window sum, first line, end
     start, peak = None, 0
@@ -122,8 +188,8 @@ def main_text(html: str | None) -> str:
             stretches.append((peak, start, i))
             start = None
     surge = 0 if marked else min(SURGE, max((peak for peak, _, _ in stretches), default=0))
-    kept = [i for peak, a, b in stretches if peak >= surge for i in range(a, min(b, len(lines))) if sizes[i]]
-    return "\n\n".join(lines[i][0] for i in kept)
+    kept = [i for peak, a, b in stretches if peak >= surge for i in range(a, min(b, len(blocks))) if sizes[i]]
+    return "\n\n".join(blocks[i].text for i in kept)
 
 
 def extract(html: Column) -> Column:

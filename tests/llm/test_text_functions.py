@@ -55,6 +55,23 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+PROSE = "The river rose in the night and the lower fields stood under water by the morning, as they had the year before."
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<div class='page has-sidebar'><p>{PROSE}</div>", PROSE),
+        (f"<div class='sidebar'><h1>Flood</h1><p>{PROSE}<div class=site-footer>Imprint</div></div>", f"Flood\n\n{PROSE}"),
+        (f"<article><p>{PROSE}<section id='related-work'><p>Others</section><div class='related-posts'>More</div></article>", f"{PROSE}\n\nOthers"),
+        (f"<head><title>Flood</title><meta charset=utf-8><body><p>{PROSE}", PROSE),
+        (f"<div><p>{PROSE}</div><div id=comments><p>{PROSE}<p>{PROSE}</div>", PROSE),
+    ],
+)
+def test_markup_does_not_empty_a_page(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_rows_are_packed_without_loss():
     rng = random.Random(2)
     documents = [(i, np.arange(rng.randint(1, 90), dtype="<i4") + i) for i in range(200)]
