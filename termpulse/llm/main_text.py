@@ -10,6 +10,7 @@ lines in between are kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -161,8 +162,8 @@ def beside_text(blocks: list[Block], elements: list[Element]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The blocks of the article, joined by empty lines.
 
-    Pages with an article (or main) element have text nowhere else. On other
-    pages lines of links are no text, and stretches of text that never reach
+    A page has text nowhere outside its article (or main) elements if one of
+    them holds at least half of what is not beside the text. On other pages lines of links are no text, and stretches of text that never reach
     ``SURGE`` are left out unless the page has nothing longer. A null or empty
     page has no text.
     """
@@ -170,7 +171,11 @@ def main_text(html: str | None) -> str:
         return ""
     blocks, elements = page_blocks(html)
     beside = beside_text(blocks, elements)
-    marked = any(elements[b.element].article and not beside[b.element] for b in blocks)
+    articles: Counter[int] = Counter()
+    for block in blocks:
+        if not beside[block.element]:
+            articles[elements[block.element].article] += len(block.text) - block.linked
+    marked = any(article and 2 * size >= articles.total() for article, size in articles.items())
     sizes = [
         0 if beside[b.element] or (not elements[b.element].article if marked else 2 * b.linked > len(b.text)) else len(b.text)
         for b in blocks

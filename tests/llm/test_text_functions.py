@@ -72,6 +72,18 @@ def test_markup_does_not_empty_a_page(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "others",
+    [
+        "<article class=teaser><h3><a href=x>Another story</a></h3></article>" * 3,
+        f"<section class=comments><article><p>{PROSE}</article><article><p>{PROSE}</article></section>",
+        f"<article class='comment'><p>{PROSE}</article>" * 3,
+    ],
+)
+def test_articles_beside_a_post_do_not_replace_it(others):
+    assert main_text.main_text(f"<div class=post><p>{PROSE}<p>{PROSE}</div>{others}") == f"{PROSE}\n\n{PROSE}"
+
+
 def test_rows_are_packed_without_loss():
     rng = random.Random(2)
     documents = [(i, np.arange(rng.randint(1, 90), dtype="<i4") + i) for i in range(200)]
