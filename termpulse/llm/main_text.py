@@ -1,10 +1,11 @@
 """The main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that every block of the page becomes one line, and what
-is no prose (scripts, forms, menus, notices) becomes an empty one. Text lengths
-are summed over a window of lines that slides down the page. Where the sum
-surges, running text begins; where it dives to nothing, the text has ended. The
-lines in between are kept.
+is no prose (scripts, forms, menus, notices) counts nothing. Text lengths are
+summed over a window of lines that slides down the page. Where the sum first
+surges, the article begins; after its last dive, the article has ended. The
+lines in between are kept, and so are short ones next to them, like a title.
+Where an article element says what belongs to the text, its lines are kept.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Lines in a window.
 WINDOW = 3
-#: Characters in a window from which a page without an article element counts as running text.
+#: Characters in a window from which it holds running text.
 SURGE = 90
 
 #: Elements whose content is never text. A head holds no other text, and its end tag may be missing.
@@ -51,6 +52,12 @@ ASIDE_WORDS = frozenset(
     " complementary comment comments commentlist disqus respond replies share sharing social related recommended"
     " widget search skip".split()
 )
+#: Those of them before or after an article rather than within.
+FRAMES = frozenset("nav footer header menu".split())
+FRAME_WORDS = frozenset(
+    "nav navigation navbar menu breadcrumb breadcrumbs pagination pager footer contentinfo"
+    " comment comments commentlist disqus respond replies".split()
+)
 #: Words that may stand beside those in a name, as in "site-footer"; others give it another sense, as in "related-work".
 PLACE_WORDS = frozenset(
     "area article articles bar block bottom box button buttons container form global group holder icons inner item"
@@ -70,20 +77,23 @@ class Block(NamedTuple):
 class Element(NamedTuple):
     parent: int
     article: int  # the outermost article around it, or itself; 0 without one
-    aside: bool  # marked as beside the text
+    aside: int  # marked as beside the text: 1, or 2 if before or after an article
+    header: bool
 
 
 @lru_cache(maxsize=10_000)
-def names_aside(name: str) -> bool:
-    """Whether a class, id or role as a whole says that its element is beside the text."""
+def names_aside(name: str) -> int:
+    """Whether a class, id or role as a whole says that its element is beside the text, as in ``Element.aside``."""
     words = [w for w in re.split(r"[-_]+", name.lower()) if w and not w[0].isdigit()]
-    return not ASIDE_WORDS.isdisjoint(words) and all(w in ASIDE_WORDS or w in PLACE_WORDS for w in words)
+    if ASIDE_WORDS.isdisjoint(words) or not all(w in ASIDE_WORDS or w in PLACE_WORDS for w in words):
+        return 0
+    return 1 if FRAME_WORDS.isdisjoint(words) else 2
 
 
 def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks of a page that have text, and its containers, outer ones first; number 0 is the page."""
     blocks: list[Block] = []
-    elements = [Element(0, 0, False)]
+    elements = [Element(0, 0, 0, False)]
     opened = [("", 0)]
     parts: list[str] = []
     linked = heading = at = 0
@@ -114,9 +124,10 @@ def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
                 parent = opened[-1][1]
                 article = elements[parent].article or (len(elements) if name in ARTICLES else 0)
                 named = (n for found in NAMES.findall(tag[4]) for n in "".join(found).split())
-                aside = name in ASIDE or name == "header" and not article or any(map(names_aside, named))
+                header = name == "header" and not article
+                aside = (1 + (name in FRAMES)) * (name in ASIDE or header)
                 opened.append((name, len(elements)))
-                elements.append(Element(parent, article, aside))
+                elements.append(Element(parent, article, max([aside, *map(names_aside, named)]), header))
             elif any(name == other for other, _ in opened):
                 while opened.pop()[0] != name:
                     pass
@@ -125,11 +136,12 @@ def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return blocks, elements
 
 
-def beside_text(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """Which elements are beside the text, with all they hold.
+def beside_text(blocks: list[Block], elements: list[Element]) -> list[int]:
+    """Which elements are beside the text, with all they hold; the numbers are those of ``Element.aside``.
 
     A marked element that holds most of the page's text is not, if the page's
-    first heading is in it or nothing else on the page could be the text.
+    main heading is in it or nothing else on the page could be the text. Nor is
+    a header with the only main heading.
     """
     held = [0] * len(elements)
     titled = [False] * len(elements)
@@ -141,10 +153,10 @@ def beside_text(blocks: list[Block], elements: list[Element]) -> list[bool]:
         titled[elements[i].parent] |= titled[i]
     marked = [e.aside for e in elements]
 
-    def spread() -> list[bool]:
-        beside = [False]
+    def spread() -> list[int]:
+        beside = [0]
         for i in range(1, len(elements)):
-            beside.append(marked[i] or beside[elements[i].parent])
+            beside.append(max(marked[i], beside[elements[i].parent]))
         return beside
 
     beside = spread()
@@ -154,18 +166,52 @@ def beside_text(blocks: list[Block], elements: list[Element]) -> list[bool]:
                 len(block.text) - block.linked for block in blocks if not beside[block.element]
             )
             if titled[i] or not others:
-                marked[i] = False
+                marked[i] = 0
                 beside = spread()
+    if not any(block.heading == 1 and not beside[block.element] for block in blocks):
+        marked = [0 if e.header and t else m for e, t, m in zip(elements, titled, marked)]
+        beside = spread()
     return beside
 
 
+def article_range(blocks: list[Block], beside: list[int]) -> list[Block]:
+    """The blocks from the first surge to the last dive, and those next to them up to a menu, a footer or comments.
+
+    The title belongs to them even above a menu. Two or more blocks of links in
+    a row are a menu.
+    """
+    free = [not beside[b.element] for b in blocks]
+    links = [f and 2 * b.linked > len(b.text) for f, b in zip(free, blocks)]
+    listed = [link and b.heading != 1 for link, b in zip(links, blocks)]
+    menu = [a and (before or after) for before, a, after in zip([False, *listed], listed, [*listed[1:], False])]
+    free = [f and not m for f, m in zip(free, menu)]
+    ends = [m or beside[b.element] == 2 for m, b in zip(menu, blocks)]
+
+    sizes = [len(b.text) if f and not link else 0 for f, link, b in zip(free, links, blocks)] + [0] * (WINDOW - 1)
+    sums = [sum(sizes[max(i - WINDOW + 1, 0) : i + 1]) for i in range(len(sizes))]
+    surge = min(SURGE, max(sums))
+    if not surge:
+        return []
+    running = [i for i, size in enumerate(sums) if size >= surge]
+    begin = first = running[0]
+    last = max(running[-1] - WINDOW + 1, begin)
+    while first and not ends[first - 1]:
+        first -= 1
+    while last + 1 < len(blocks) and not ends[last + 1]:
+        last += 1
+    headings = [i for i in range(begin + 1) if free[i] and blocks[i].heading]
+    first = min([first, *(i for i in headings if blocks[i].heading == 1)])
+    if headings:
+        first = min(first, headings[-1])
+    return [blocks[i] for i in range(first, last + 1) if free[i]]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the article, joined by empty lines.
 
     A page has text nowhere outside its article (or main) elements if one of
-    them holds at least half of what is not beside the text. On other pages lines of links are no text, and stretches of text that never reach
-    ``SURGE`` are left out unless the page has nothing longer. A null or empty
-    page has no text.
+    them holds at least half of what is not beside the text. On other pages
+    surges and dives of text tell where it is. A null or empty page has no text.
     """
     if not html:
         return ""
@@ -176,25 +222,11 @@ def main_text(html: str | None) -> str:
         if not beside[block.element]:
             articles[elements[block.element].article] += len(block.text) - block.linked
     marked = any(article and 2 * size >= articles.total() for article, size in articles.items())
-    sizes = [
-        0 if beside[b.element] or (not elements[b.element].article if marked else 2 * b.linked > len(b.text)) else len(b.text)
-        for b in blocks
-    ]
-    stretches: list[tuple[int, int, int]] = []  # the largest window sum, first line, end
-    start, peak = None, 0
-    window = 0
-    for i, size in enumerate([*sizes, *[0] * WINDOW]):
-        window += size - (sizes[i - WINDOW] if i >= WINDOW else 0)
-        if window and start is None:
-            start, peak = i, window
-        elif window:
-            peak = max(peak, window)
-        elif start is not None:
-            stretches.append((peak, start, i))
-            start = None
-    surge = 0 if marked else min(SURGE, max((peak for peak, _, _ in stretches), default=0))
-    kept = [i for peak, a, b in stretches if peak >= surge for i in range(a, min(b, len(blocks))) if sizes[i]]
-    return "\n\n".join(blocks[i].text for i in kept)
+    if marked:
+        kept = [b for b in blocks if elements[b.element].article and not beside[b.element]]
+    else:
+        kept = article_range(blocks, beside)
+    return "\n\n".join(b.text for b in kept)
 
 
 def extract(html: Column) -> Column:

@@ -84,6 +84,20 @@ def test_articles_beside_a_post_do_not_replace_it(others):
     assert main_text.main_text(f"<div class=post><p>{PROSE}<p>{PROSE}</div>{others}") == f"{PROSE}\n\n{PROSE}"
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<h1>Flood</h1><div class=share>Tweet</div><p>{PROSE}<div class=ad>Buy</div><p>The end.", f"Flood\n\n{PROSE}\n\nThe end."),
+        (f"<div>Site</div><nav>Home</nav><h2>Flood</h2><nav>Parts</nav><p>{PROSE}<footer>Imprint</footer><div>2024</div>", f"Flood\n\n{PROSE}"),
+        (f"<header><h1>Flood</h1></header><p>{PROSE}<h2>Later</h2><aside>Note</aside><p>It fell.<p>{PROSE}", f"Flood\n\n{PROSE}\n\nLater\n\nIt fell.\n\n{PROSE}"),
+        (f"<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><p>{PROSE}<ul><li><a href=a>Terms</a><li><a href=b>Mail</a></ul>", PROSE),
+        ("<div>Up</div><nav>Home</nav><p>A short page.", "A short page."),
+    ],
+)
+def test_short_blocks_of_an_article_are_kept(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_rows_are_packed_without_loss():
     rng = random.Random(2)
     documents = [(i, np.arange(rng.randint(1, 90), dtype="<i4") + i) for i in range(200)]
