@@ -10,6 +10,7 @@ out over all partitions by another hash.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,8 @@ from termpulse.llm.tables import join_counted, written
 
 #: Exponent by which a source's share grows with its size when no weights are given; 1 keeps the shares.
 TEMPERATURE = 0.7
-#: Largest mean number of repetitions of a source.
-MAX_REPETITIONS = 4.0
+#: Means up to this one have probabilities summed from a count of 0, which are too small for a double above about 700.
+SMALL_MEAN = 500.0
 
 
 def uniform(seed: int, *columns: Column) -> Column:
@@ -32,10 +33,15 @@ def poisson_quantile(mean: Column, u: Column) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``u``.
 
     Terms are summed up to 12 standard deviations (and 30) above the mean,
-    beyond which no double below 1 reaches. Means above 700 are not supported.
+    beyond which no double below 1 reaches. For means above ``SMALL_MEAN`` they
+    begin 12 standard deviations below, with a term from Stirling's series.
     """
     last = F.ceil(mean + 12 * F.sqrt(mean) + 30).cast("int")
-    start = F.struct(F.exp(-mean).alias("term"), F.exp(-mean).alias("sum"), F.lit(0).alias("count"))
+    first = F.when(mean > SMALL_MEAN, F.floor(mean - 12 * F.sqrt(mean))).otherwise(0).cast("int")
+    k = F.greatest(first, F.lit(1)).cast("double")
+    log_term = k * F.log(mean / k) + k - mean - F.log(2 * math.pi * k) / 2 - 1 / (12 * k)
+    term = F.exp(F.when(mean > SMALL_MEAN, log_term).otherwise(-mean))
+    start = F.struct(term.alias("term"), term.alias("sum"), first.alias("count"))
 
     def step(state: Column, k: Column) -> Column:
         term = state["term"] * mean / k
@@ -45,18 +51,24 @@ def poisson_quantile(mean: Column, u: Column) -> Column:
             (state["count"] + F.when(state["sum"] <= u, 1).otherwise(0)).alias("count"),
         )
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
+    return F.aggregate(F.sequence(first + 1, last), start, step, lambda state: state["count"])
 
 
 def repetition_rates(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source", text: str = "text"
+    docs: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    source: str = "source",
+    text: str = "text",
+    max_repetitions: float | None = None,
 ) -> DataFrame:
     """Per source, its characters and the mean repetitions that give it its weight in a mix of the same size.
 
     Without weights a source weighs its size to the power ``TEMPERATURE``. A
     source missing from ``weights`` weighs nothing. A null source is a source of
-    its own, which only the default weights include. No source is repeated more
-    than ``MAX_REPETITIONS`` times.
+    its own, which only the default weights include. A source without any
+    characters weighs nothing, as no repetition gives it a share. With
+    ``max_repetitions`` no mean is larger, so small sources may miss their weight
+    and the mix may be smaller.
     """
     sizes = docs.groupBy(F.col(source).alias("mix_source")).agg(
         F.sum(F.length(F.coalesce(F.col(text), F.lit("")))).alias("n_chars")
@@ -66,11 +78,14 @@ def repetition_rates(
     else:
         listed = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         weight = F.coalesce(listed[F.col("mix_source")], F.lit(0.0)) if weights else F.lit(0.0)
+    weight = F.when(F.col("n_chars") > 0, weight).otherwise(0.0)
     sizes = written(sizes.withColumn("weight", weight), "source-sizes")
     whole = sizes.agg(F.sum("n_chars").alias("n"), F.sum("weight").alias("w")).first()
     share = F.col("weight") / F.lit(float(whole["w"] or 1.0))
     mean = share * F.lit(float(whole["n"] or 0)) / F.greatest("n_chars", F.lit(1))
-    return sizes.select("mix_source", "n_chars", F.least(mean, F.lit(MAX_REPETITIONS)).alias("repetitions"))
+    if max_repetitions is not None:
+        mean = F.least(mean, F.lit(float(max_repetitions)))
+    return sizes.select("mix_source", "n_chars", mean.alias("repetitions"))
 
 
 def mix(
@@ -80,14 +95,15 @@ def mix(
     id_column: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    max_repetitions: float | None = None,
 ) -> DataFrame:
     """The documents repeated and shuffled, with ``mix_copy`` (from 0) and ``mix_order`` besides their columns.
 
     Rows of a partition are sorted by ``mix_order``, a random number of each
     copy. Equal rows draw the same count. Columns of these names in ``docs``
-    are replaced.
+    are replaced. ``max_repetitions`` is that of ``repetition_rates``.
     """
-    rates = repetition_rates(docs, weights, source, text).select("mix_source", "repetitions")
+    rates = repetition_rates(docs, weights, source, text, max_repetitions).select("mix_source", "repetitions")
     key = F.coalesce(F.col(source), F.lit("")).alias("__source")
     missing = F.col(source).isNull()
     rates = rates.select(

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,26 @@ def test_source_mix_repeats_by_weight(spark, docs):
     assert set(docs.columns) < set(source_mix.mix(docs).columns)
 
 
+def test_small_sources_reach_their_weight(spark):
+    source = F.when(F.col("id") % 100 == 0, "a").when(F.col("id") == 1, "empty").otherwise("b")
+    text = F.when(F.col("id") == 1, "").otherwise("text")
+    many = spark.range(20000).select(F.col("id").alias("doc_id"), text.alias("text"), source.alias("source"))
+    weights = {"a": 1, "b": 1, "empty": 1}
+    counts = {r[0]: r[1] for r in source_mix.mix(many, weights).groupBy("source").count().collect()}
+    assert counts == {"a": pytest.approx(10000, rel=0.05), "b": pytest.approx(10000, rel=0.05)}
+    assert source_mix.mix(many, weights, max_repetitions=4).where("source = 'a'").count() == pytest.approx(800, rel=0.2)
+
+
+def test_poisson_quantiles_of_small_and_large_means(spark):
+    cases = [(m, u) for m in (0.0, 0.3, 4.0, 499.0, 501.0, 800.0, 90000.0) for u in (0.0001, 0.3, 0.5, 0.97, 0.99999)]
+    found = spark.createDataFrame(cases, "mean double, u double").select("mean", "u", source_mix.poisson_quantile(F.col("mean"), F.col("u")))
+    for mean, u, count in found.collect():
+        def below(n):
+            return math.fsum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(n)) if mean else float(n > 0)
+
+        assert below(count) <= u < below(count + 1)
+
+
 def test_archived_pages_refer_to_their_first_copy(spark):
     pages = [(1, None, None), (2, "http://a.example/b c", "x" * 150), (3, "u", "x" * 150), (4, "u", "y"), (5, "u", "y")]
     found = by_id(web_archive.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
