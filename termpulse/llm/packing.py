@@ -86,8 +86,8 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def pack(documents: list[tuple[int, np.ndarray]], row_length: int) -> Iterator[tuple]:
-    """Packed rows of (id, token ids) pairs; the columns are those of ``PACKED``."""
+def pack(documents: list[tuple[int, np.ndarray]], row_length: int, padding: int) -> Iterator[tuple]:
+    """Packed rows of (id, token ids) pairs, filled up with ``padding``; the columns are those of ``PACKED``."""
     pieces = [
         (doc_id, start, ids[start : start + row_length])
         for doc_id, ids in documents
@@ -95,10 +95,12 @@ def pack(documents: list[tuple[int, np.ndarray]], row_length: int) -> Iterator[t
     ]
     for row in best_fit([len(ids) for _, _, ids in pieces], row_length):
         parts = [pieces[i] for i in row]
-        ids = np.concatenate([ids for _, _, ids in parts])
+        matrix_row = np.full(row_length, padding, dtype="<i4")
         ends = np.cumsum([len(ids) for _, _, ids in parts])
+        n_ids = int(ends[-1])
+        np.concatenate([ids for _, _, ids in parts], out=matrix_row[:n_ids])
         resets = [0, *ends[:-1].tolist()]
-        yield ids.tobytes(), len(ids), ends.tolist(), resets, [d for d, _, _ in parts], [s for _, s, _ in parts]
+        yield matrix_row.tobytes(), n_ids, ends.tolist(), resets, [d for d, _, _ in parts], [s for _, s, _ in parts]
 
 
 @lru_cache(maxsize=2)
@@ -117,7 +119,9 @@ def packed_tokens(
 ) -> DataFrame:
     """Packed rows of all documents.
 
-    ``ids`` holds little-endian 32-bit token ids, ``segment_ends`` the
+    ``ids`` holds ``row_length`` little-endian 32-bit token ids, so that rows
+    put together are a matrix. The first ``n_ids`` of them are from documents;
+    end marks fill the rest and belong to no segment. ``segment_ends`` has the
     cumulative lengths of the row's segments and ``position_resets`` where
     positions start from 0 again. ``doc_ids`` and ``doc_offsets`` say which
     document a segment is from and with which of its tokens it begins. Every
@@ -135,7 +139,7 @@ def packed_tokens(
         n_waiting = 0
 
         def rows() -> pa.RecordBatch:
-            columns = zip(*pack(waiting, row_length))
+            columns = zip(*pack(waiting, row_length, encoding.n_vocab))
             kinds = [pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
             names = [column.split()[0] for column in schema.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)

@@ -102,10 +102,11 @@ def test_rows_are_packed_without_loss():
     rng = random.Random(2)
     documents = [(i, np.arange(rng.randint(1, 90), dtype="<i4") + i) for i in range(200)]
     found = {i: {} for i, _ in documents}
-    rows = list(packing.pack(documents, 32))
+    rows = list(packing.pack(documents, 32, -1))
     for ids, n_ids, ends, resets, docs, offsets in rows:
         tokens = np.frombuffer(ids, "<i4")
-        assert len(tokens) == n_ids == ends[-1] <= 32 and resets == [0, *ends[:-1]]
+        assert len(tokens) == 32 >= n_ids == ends[-1] and (tokens[n_ids:] == -1).all() and (tokens[:n_ids] >= 0).all()
+        assert resets == [0, *ends[:-1]]
         for start, end, doc, offset in zip(resets, ends, docs, offsets):
             found[doc][offset] = tokens[start:end].tolist()
     for i, ids in documents:
