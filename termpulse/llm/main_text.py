@@ -159,15 +159,18 @@ def beside_text(blocks: list[Block], elements: list[Element]) -> list[int]:
             beside.append(max(marked[i], beside[elements[i].parent]))
         return beside
 
+    def has_text() -> bool:
+        return any(e.article and not b for e, b in zip(elements, beside)) or SURGE <= sum(
+            len(block.text) - block.linked for block in blocks if not beside[block.element]
+        )
+
     beside = spread()
+    others = has_text()
     for i in range(1, len(elements)):
-        if marked[i] and 2 * held[i] > held[0]:
-            others = any(e.article and not b for e, b in zip(elements, beside)) or SURGE <= sum(
-                len(block.text) - block.linked for block in blocks if not beside[block.element]
-            )
-            if titled[i] or not others:
-                marked[i] = 0
-                beside = spread()
+        if marked[i] and 2 * held[i] > held[0] and (titled[i] or not others):
+            marked[i] = 0
+            beside = spread()
+            others = has_text()
     if not any(block.heading == 1 and not beside[block.element] for block in blocks):
         marked = [0 if e.header and t else m for e, t, m in zip(elements, titled, marked)]
         beside = spread()
