@@ -8,8 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termpulse.llm import byte_bpe, exact_dedup, host_rules, language_id, main_text, ngram_join, packing, repeated_text, source_mix, web_archive
+from termpulse.llm import (
+    byte_bpe,
+    exact_dedup,
+    host_rules,
+    language_id,
+    main_text,
+    ngram_join,
+    packing,
+    repeated_text,
+    sharding,
+    source_mix,
+    target_sampling,
+    web_archive,
+    whitening,
+)
 from termpulse.llm.tables import read
+from termpulse.session import new_run_dir
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +75,19 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeated_text.without_repeats(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the 32 strongest directions of all of them, in standard deviations."""
+    return whitening.whitened(read(spark, data_dir, "embeddings"))
+
+
+def target_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and which tenth of them is drawn by that."""
+    drawn = target_sampling.draw_like(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written in random order to shards of equal length, and where each of them lies."""
+    return sharding.shard_places(read(spark, data_dir, "documents"), new_run_dir(spark, "shards"))
