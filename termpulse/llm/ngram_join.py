@@ -4,14 +4,16 @@ Each text becomes its set of n-gram hashes, and texts with equal sets are one
 from then on. The n-grams of a set are ordered from rare to common. If two sets
 are similar enough, they share an n-gram among the first few of each, so only
 those are joined. A pair found is dropped at once if the sizes are too far
-apart, if too little can follow the shared n-gram, if too many parities of the
-sets differ, or if the sets are spread too differently over the range of hashes.
-What is left is verified once, on the whole sets.
+apart, if too little can follow the shared n-gram, or if what follows must
+differ too much. For that last filter, the n-grams are parted by ranges of
+their hashes: the parities, then the counts of two sets within the ranges tell
+how many n-grams only one of them has, at least. What is left is verified once,
+on the whole sets.
 
 A group of many near copies would make a pair of any two of them. So each
-document is first compared with a few others only, pivots that its n-grams draw
-from the documents that have them. After that, pairs are only made between documents
-not yet connected.
+document is first compared with a few others only, those in the middle of the
+groups it may belong to. After that, pairs are only made between documents not
+yet connected.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ PARTS = 64
 RANGES = 64
 #: Ranges of hashes for which the join itself knows whether a set has an odd number of n-grams there.
 PARITIES = 256
-#: Rounds in which a document is compared with a few others, before all pairs left are; and how many others.
-PIVOT_ROUNDS, PIVOTS = 4, 8
+#: How many others a document is compared with before all pairs that are left.
+PIVOTS = 8
 
 _SKETCH_SHIFT = np.uint64(64 - 20)
 _RANGE_SHIFT = np.uint64(64 - 6)
@@ -155,43 +157,35 @@ def _similar(pairs: DataFrame, docs: DataFrame, spreads: DataFrame, words: int,
     return written(both(grams, near, "grams").where(shared("grams_a", "grams_b") >= enough).select("a", "b"), "similar-pairs")
 
 
-def _open_entries(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Entries with the root of their component, for n-grams whose documents are not all in one."""
-    if roots is None:
-        return entries.withColumn("root", F.col("id"))
-    rooted = written(
-        entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).select(*entries.columns, "root"),
-        "rooted-entries",
-    )
-    open_ = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return written(rooted.join(open_.select("gram"), "gram"), "open-entries")
-
-
-def _pivot_pairs(entries: DataFrame, percent: int, seed: int) -> DataFrame:
+def _central_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Up to ``PIVOTS`` pairs per document: with those pivots of its n-grams that it shares most of them with.
 
-    Every n-gram draws its own pivot, another one for each seed, so members of a large group meet many different ones.
+    An n-gram's pivot is the document in whose order it comes first. That one
+    has the fewest rare n-grams of its own, so it lies in the middle of a group
+    of near copies, and all that are similar to anything there tend to be
+    similar to it.
     """
-    draw = F.xxhash64(F.lit(seed), "id", "gram").alias("draw")
-    pivots = entries.groupBy("gram").agg(F.max(F.struct(draw, "id", "n", "place", "root", "parity")).alias("pivot"))
+    pivots = entries.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "parity")).alias("pivot"))
     pivots = written(pivots.select("gram", "pivot.*"), "pivots")
-    met = entries.alias("x").join(pivots.alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
+    met = entries.alias("x").join(pivots.alias("y"), "gram").where(F.col("x.id") != F.col("y.id"))
     met = met.where(_plausible("x", "y", percent)).groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("pivot")).count()
     ranked = F.sort_array(F.collect_list(F.struct("count", "pivot")), asc=False)
     best = met.groupBy("id").agg(F.slice(ranked, 1, PIVOTS).alias("best")).select("id", F.explode("best.pivot").alias("pivot"))
     return best.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
 
 
-def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """All pairs from different components that share an n-gram.
 
     Each n-gram's documents outside its largest component meet all others, so
     a large component is never paired with itself.
     """
-    sizes = entries.groupBy("gram", "root").count().groupBy("gram").agg(F.max(F.struct("count", "root")).alias("largest"))
-    largest = written(sizes.select("gram", F.col("largest.root").alias("main")), "largest-components")
-    outside = written(entries.join(largest, "gram").where("root != main").drop("main"), "outside-entries")
-    met = outside.alias("x").join(entries.alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
+    rooted = entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rooted = written(rooted.select(*entries.columns, "root"), "rooted-entries")
+    sizes = rooted.groupBy("gram", "root").count().groupBy("gram")
+    sizes = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("roots"))
+    open_ = written(rooted.join(sizes.where("roots > 1").drop("roots"), "gram"), "open-entries")
+    met = open_.where("root != main").alias("x").join(open_.alias("y"), "gram").where(F.col("x.root") != F.col("y.root"))
     met = met.where(_plausible("x", "y", percent)).select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
     return met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
@@ -213,22 +207,17 @@ def similar_documents(
     distinct = signed.where("n_shingles > 0").groupBy("set_digest").agg(first)
     id_and_size = F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n")
     distinct = written(distinct.select("set_digest", *id_and_size, "first.prefix", "first.spread", "first.parity"), "distinct-sets")
-
-    entries = distinct.select("id", "n", "parity", F.posexplode("prefix").alias("place", "gram"))
-    met = entries.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram")
-    entries = written(entries.join(met, "gram"), "gram-entries")
     spreads = distinct.select("id", "n", "spread")
 
-    roots = tried = links = None
-    for rounds_left in range(PIVOT_ROUNDS, -1, -1):
-        open_ = _open_entries(entries, roots)
-        pairs = _pivot_pairs(open_, percent, rounds_left) if rounds_left else _remaining_pairs(open_, percent)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = written(pairs, "new-pairs")
-        found = _similar(pairs, docs, spreads, words, percent)
-        tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
+    entries = distinct.select("id", F.posexplode("prefix").alias("place", "gram"))
+    met = written(entries.groupBy("gram").count().where("count > 1").select("gram"), "shared-grams")
+    entries = written(entries.join(met, "gram").join(distinct.select("id", "n", "parity"), "id"), "gram-entries")
+    tried = written(_central_pairs(entries, percent), "central-pairs")
+    links = _similar(tried, docs, spreads, words, percent)
+    roots = components(links).withColumnRenamed("member", "id")
+    left = written(_remaining_pairs(entries, roots, percent).join(tried, ["a", "b"], "left_anti"), "remaining-pairs")
+    if not left.isEmpty():
+        links = links.union(_similar(left, docs, spreads, words, percent))
         roots = components(links).withColumnRenamed("member", "id")
 
     classes = distinct.select("set_digest", "id").join(roots, "id", "left")
