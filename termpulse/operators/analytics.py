@@ -101,12 +101,15 @@ def approx_quantiles(mentions: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def heavy_tokens(matched: DataFrame, support: float = 0.001) -> DataFrame:
     """Tokens occurring in at least ``support`` of all (post row, distinct token) occurrences.
 
-    Counts are exact; the total is a single scalar computed first.
+    A frequent-items sketch of fixed size counts them: partitions are sketched
+    and merged, so no token is shuffled. Its counts are off by less than a
+    twentieth of the threshold. Tokens under half the threshold never appear.
     """
-    occ = matched.select(F.explode("tokens").alias("token"))
-    counts = occ.groupBy("token").agg(F.count("*").alias("count_approx"))
-    total = counts.agg(F.sum("count_approx")).first()[0] or 0
-    return counts.where(F.col("count_approx") >= F.lit(support * total))
+    tracked = int(100 / support)
+    top = F.call_function("approx_top_k", F.col("token"), F.lit(int(2 / support)), F.lit(tracked))
+    sketch = matched.select(F.explode("tokens").alias("token")).agg(F.count("*").alias("n"), top.alias("top"))
+    found = sketch.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= 0.75 * support * F.col("n"))
+    return found.select(F.col("t.item").alias("token"), F.col("t.count").alias("count_approx"))
 
 
 def rating_history(ratings: DataFrame) -> DataFrame:

@@ -80,21 +80,21 @@ def _entries_from_state(state: DataFrame) -> DataFrame:
 def merge_state(state: DataFrame | None, results: DataFrame) -> DataFrame:
     """Fold decoded results into the per-(feed, term) state of the latest two results.
 
-    Two aggregations, each combined on the map side before its shuffle, so a
-    hot term's history never has to sit in one task: the latest entry per
-    key, then the latest entry below it.
+    Entries are ranked from the latest. Spark keeps only the first two ranks
+    of each key on the map side, so a hot term's history is never shuffled,
+    and the aggregate that follows needs no shuffle of its own. Entries that
+    repeat a place in the feed share its rank; the one with the most mentions
+    counts.
     """
     entries = _entries_from_results(results)
     if state is not None:
         entries = entries.unionByName(_entries_from_state(state))
-    k = F.struct("seq", "pos")
-    latest = entries.groupBy("feed", "term_id").agg(
-        F.max_by(F.struct("seq", "pos", "rating", "mentions", "display_name", "image_url", "emitted_at"), k).alias("l")
+    place = F.dense_rank().over(Window.partitionBy("feed", "term_id").orderBy(F.desc("seq"), F.desc("pos")))
+    recent = entries.withColumn("_place", place).where("_place <= 2")
+    entry = F.struct("mentions", "seq", "pos", "rating", "display_name", "image_url", "emitted_at")
+    folded = recent.groupBy("feed", "term_id").agg(
+        F.max(F.when(F.col("_place") == 1, entry)).alias("l"), F.max(F.when(F.col("_place") == 2, entry)).alias("p")
     )
-    top = latest.select("feed", "term_id", F.col("l.seq").alias("_ls"), F.col("l.pos").alias("_lp"))
-    below = entries.join(top, ["feed", "term_id"]).where(k < F.struct(F.col("_ls").alias("seq"), F.col("_lp").alias("pos")))
-    prev = below.groupBy("feed", "term_id").agg(F.max_by(F.struct("seq", "pos", "rating"), k).alias("p"))
-    folded = latest.join(prev, ["feed", "term_id"], "left")
     return folded.select(
         "feed",
         "term_id",

@@ -32,10 +32,10 @@ def candidates(catalogue: Catalogue, tokens: Column, phrases: bool = False, word
         return grams
     if not inline:
         return F.array().cast("array<string>")
-    return _filter_by(grams, inline)
+    return keep_listed(grams, inline)
 
 
-def _filter_by(values: Column, keep: list[str]) -> Column:
+def keep_listed(values: Column, keep: list[str]) -> Column:
     """Elements of the array column ``values`` that are in ``keep`` (a hashed IN-set)."""
     return F.call_function("filter", values, F.expr(f"t -> {sql_in('t', keep)}"))
 

@@ -118,6 +118,24 @@ def accuracy_report(model: PipelineModel, labeled: DataFrame) -> DataFrame:
     )
 
 
+def scorer_hits(labeled: DataFrame, prepare, lexicon_scorer, model_scorer) -> DataFrame:
+    """Per label, the held-out sentences and how many of them each scorer gives the sign of the label minus 2.
+
+    Sentences are scored as English posts would be. One without a score, or
+    empty after cleaning, is no hit.
+    """
+    held = held_out_rows(labeled)
+    key = F.col("sentence_id").alias("post_id"), F.timestamp_micros(F.lit(0)).alias("received_at")
+    posts = prepare(held.select(*key, "label", "text", F.lit("en").alias("lang")))
+    scored = model_scorer(lexicon_scorer(posts).withColumnRenamed("score", "lexicon_score"))
+    hit = lambda score: F.count_if(F.signum(score) == F.signum(F.col("label") - 2))
+    hits = scored.groupBy("label").agg(hit("lexicon_score").alias("lexicon_hits"), hit("score").alias("model_hits"))
+    labels = labeled.sparkSession.createDataFrame([(x,) for x in LABELS], "label int")
+    counts = held.groupBy("label").agg(F.count("*").alias("sentences"))
+    found = labels.join(counts, "label", "left").join(hits, "label", "left")
+    return found.select("label", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("sentences", "lexicon_hits", "model_hits")])
+
+
 def sentences(prepared: DataFrame) -> DataFrame:
     """One row per post row and sentence of its cleaned text: post columns, pos, sentence."""
     cols = [c for c in prepared.columns if c not in ("tokens",)]

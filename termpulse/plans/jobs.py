@@ -12,8 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -593,6 +591,16 @@ def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("post_id", "received_at", "sentence", score.alias("score"))
 
 
+def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the lexicon and the classifier find the sign of held-out sentences, per label."""
+    return model_ops.scorer_hits(
+        labeled_sentences(spark, data_dir),
+        pipeline.prepare,
+        lambda p: add_scores(p, dims(spark, data_dir).lexicon),
+        model_ops.model_scorer(_trained(spark, data_dir)),
+    )
+
+
 def model_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window ratings with the model scorer in place of the lexicon."""
     model = _trained(spark, data_dir)

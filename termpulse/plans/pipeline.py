@@ -121,10 +121,23 @@ def mentions(
     scorer: Scorer | None = None,
     mode: str = "distinct_scores",
 ) -> DataFrame:
-    """One row per post row and matched term with the post's score (MENTION_COLUMNS).
+    """One row per post row and matched term with the post's score (MENTION_COLUMNS)."""
+    return full_mentions(posts, dims, lang, options, scorer, mode).select(*MENTION_COLUMNS)
 
-    Each post is scored once, before the fan-out. A null score (the model
-    scorer's "no answer") drops the mention.
+
+def full_mentions(
+    posts: DataFrame,
+    dims: Dimensions,
+    lang: str | None = "en",
+    options: MatchOptions = MatchOptions(),
+    scorer: Scorer | None = None,
+    mode: str = "distinct_scores",
+    extend: Scorer | None = None,
+) -> DataFrame:
+    """The mentions with all columns of their post, ``cleaned`` and ``tokens`` included.
+
+    Each post is scored once, before the fan-out; ``extend`` may add columns
+    there. A null score (the model scorer's "no answer") drops the mention.
     """
     if scorer is None:
         if dims.lexicon is None:
@@ -132,7 +145,7 @@ def mentions(
         scorer = lexicon_scorer(dims.lexicon, mode)
     m = matched_posts(prepare(posts, lang, options), dims.catalogue, options)
     scored = scorer(m).where(F.col("score").isNotNull())
-    return matching.explode_terms(scored, dims.catalogue, options.phrases).select(*MENTION_COLUMNS)
+    return matching.explode_terms(extend(scored) if extend else scored, dims.catalogue, options.phrases)
 
 
 def enrich(rows: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -26,12 +26,16 @@ def read_feed(
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    # The parser stops after the first value. Inside an array, anything behind it is an error or one more element.
+    # An object that repeats a key is valid JSON; its last value counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. Inside an array, anything behind it is an error or one more element,
+    # unless the payload closes that array itself. It cannot close both an array and an object.
+    alone = F.try_parse_json(F.concat(F.lit('{"a":'), F.col("payload"), F.lit("}"))).isNotNull()
     both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",0]"))), "$", "array<variant>")
     return records.withColumn("_arr", F.try_variant_get(F.get(both, 0), "$", "array<variant>")).withColumn(
         "_reason",
         F.when(F.col("payload").isNull(), "null_payload")
-        .when(both.isNull() | (F.size(both) != 2), "invalid_json")
+        .when(both.isNull() | (F.size(both) != 2) | ~alone, "invalid_json")
         .when(F.col("_arr").isNull(), "not_array"),
     )
 
