@@ -11,7 +11,6 @@ Where an article element says what belongs to the text, its lines are kept.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -62,7 +61,7 @@ FRAME_WORDS = frozenset(
 PLACE_WORDS = frozenset(
     "area article articles bar block bottom box button buttons container form global group holder icons inner item"
     " items left link links list main mobile module page panel post posts primary region right row secondary section"
-    " site slot sticky top unit wrap wrapper".split()
+    " reader readers site slot sticky top unit user users visitor visitors wrap wrapper".split()
 )
 NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -76,7 +75,7 @@ class Block(NamedTuple):
 
 class Element(NamedTuple):
     parent: int
-    article: int  # the outermost article around it, or itself; 0 without one
+    article: int  # the innermost article around it, or itself; 0 without one
     aside: int  # marked as beside the text: 1, or 2 if before or after an article
     header: bool
 
@@ -122,7 +121,7 @@ def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
                 heading = int(name[1]) if name[1:].isdigit() and not closing else 0
             elif not closing:
                 parent = opened[-1][1]
-                article = elements[parent].article or (len(elements) if name in ARTICLES else 0)
+                article = len(elements) if name in ARTICLES else elements[parent].article
                 named = (n for found in NAMES.findall(tag[4]) for n in "".join(found).split())
                 header = name == "header" and not article
                 aside = (1 + (name in FRAMES)) * (name in ASIDE or header)
@@ -209,24 +208,32 @@ def article_range(blocks: list[Block], beside: list[int]) -> list[Block]:
     return [blocks[i] for i in range(first, last + 1) if free[i]]
 
 
+def dominant_articles(blocks: list[Block], elements: list[Element], beside: list[int]) -> set[int]:
+    """The article and main elements that hold at least half of what is not beside the text; each lies in the one before."""
+    held = [0] * len(elements)
+    for block in blocks:
+        if not beside[block.element]:
+            held[elements[block.element].article] += len(block.text) - block.linked
+    inner = [i for i in range(len(elements) - 1, 0, -1) if elements[i].article == i]
+    for i in inner:
+        held[elements[elements[i].parent].article] += held[i]
+    return {i for i in inner if held[i] and 2 * held[i] >= held[0]}
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the article, joined by empty lines.
 
-    A page has text nowhere outside its article (or main) elements if one of
-    them holds at least half of what is not beside the text. On other pages
-    surges and dives of text tell where it is. A null or empty page has no text.
+    If an article (or main) element holds at least half of what is not beside
+    the text, the page has text there only, and not in other articles within it,
+    which are comments or teasers. On other pages surges and dives of text tell
+    where it is. A null or empty page has no text.
     """
     if not html:
         return ""
     blocks, elements = page_blocks(html)
     beside = beside_text(blocks, elements)
-    articles: Counter[int] = Counter()
-    for block in blocks:
-        if not beside[block.element]:
-            articles[elements[block.element].article] += len(block.text) - block.linked
-    marked = any(article and 2 * size >= articles.total() for article, size in articles.items())
-    if marked:
-        kept = [b for b in blocks if elements[b.element].article and not beside[b.element]]
+    if articles := dominant_articles(blocks, elements, beside):
+        kept = [b for b in blocks if elements[b.element].article in articles and not beside[b.element]]
     else:
         kept = article_range(blocks, beside)
     return "\n\n".join(b.text for b in kept)

@@ -72,6 +72,20 @@ def test_markup_does_not_empty_a_page(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("comments", [
+    "<section id=discussion><article>First! Nice post</article></section>",
+    "<div class=more-stories><article><h2>Another story</h2><p>Its teaser</article></div>",
+    "<div class=user-comments><p>First! Nice post</div>",
+])
+@pytest.mark.parametrize("page", ["<article><p>{0}<p>{0}</article>{1}", "<main><article><p>{0}<p>{0}</article>{1}</main>", "<article><p>{0}<p>{0}{1}</article>"])
+def test_comments_and_teasers_in_articles_of_their_own_are_left_out(page, comments):
+    assert main_text.main_text(page.format(PROSE, comments)) == f"{PROSE}\n\n{PROSE}"
+
+
+def test_a_title_beside_the_article_of_a_main_element_stays():
+    assert main_text.main_text(f"<main><h1>Title</h1><article><p>{PROSE}</article></main>") == f"Title\n\n{PROSE}"
+
+
 @pytest.mark.parametrize(
     "others",
     [
