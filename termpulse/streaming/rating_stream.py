@@ -27,14 +27,20 @@ A window closed this way can receive no further row: any later row with an
 event time inside it is late by definition. Batch outputs are keyed by batch
 id, so a restart from the checkpoint replays the unfinished batch and
 overwrites its outputs: no feed record is lost or repeated.
+
+When posts stop, no later one closes the last windows. ``emit_open_windows``
+then writes their records in the place of the next batch. If posts go on after
+all, that batch overwrites them, and the windows are written when they close.
+So the feed has each window once at any time.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +93,8 @@ class RatingStream:
 
     out_dir: str
     feed: str = "stream"
+    # Held while records are written, so that batches and open windows take turns.
+    turn: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     @property
     def checkpoint(self) -> str:
@@ -145,6 +153,10 @@ def start_rating_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with layout.turn:
+            rate(batch, batch_id)
+
+    def rate(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             before = Row(last_arrival=None, max_ts=None, max_ts_before=None)
@@ -180,15 +192,10 @@ def start_rating_stream(
             closing = store.read_batch_ids(spark, layout.totals, TOTALS, [batch_id]).where("closed")
             if close_lo is not None:
                 closing = closing.where(end_us > F.lit(close_lo))
-            closed = _final(closing, dims)
-            if console:
-                for row in console_lines(closed).orderBy("window_end", "term_id").toLocalIterator():
-                    print(row["line"], flush=True)
-            else:
-                store.write_batch(feed_records(closed), layout.feed_path, batch_id)
-                if publisher is not None:
-                    emitted = spark.read.schema(FEED_RECORDS).parquet(f"{layout.feed_path}/batch={batch_id}")
-                    emitted.select(F.lit(layout.feed).alias("feed"), "*").foreachPartition(publisher)
+            _emit(spark, layout, _final(closing, dims), batch_id, console)
+            if publisher is not None and not console:
+                emitted = spark.read.schema(FEED_RECORDS).parquet(f"{layout.feed_path}/batch={batch_id}")
+                emitted.select(F.lit(layout.feed).alias("feed"), "*").foreachPartition(publisher)
         finally:
             batch.unpersist()
 
@@ -198,6 +205,39 @@ def start_rating_stream(
     return writer.start()
 
 
+def _emit(spark: SparkSession, layout: RatingStream, ratings: DataFrame, batch_id: int, console: bool) -> None:
+    """Write the ratings as the batch's feed records, or print them."""
+    if not console:
+        store.write_batch(feed_records(ratings), layout.feed_path, batch_id)
+        return
+    for row in console_lines(ratings).orderBy("window_end", "term_id").toLocalIterator():
+        print(row["line"], flush=True)
+
+
+def _left_open(spark: SparkSession, layout: RatingStream, last: list[int]) -> DataFrame:
+    return store.read_batch_ids(spark, layout.totals, TOTALS, last).where("NOT closed")
+
+
+def emit_open_windows(spark: SparkSession, layout: RatingStream, dims: pipeline.Dimensions, console: bool = False) -> None:
+    """Write the feed records of the windows that the last batch left open, as no post may come to close them."""
+    with layout.turn:
+        last = store.batch_ids(spark, layout.progress)[-1:]
+        if last:
+            _emit(spark, layout, _final(_left_open(spark, layout, last), dims), last[0] + 1, console)
+
+
+def follow(spark: SparkSession, query: StreamingQuery, layout: RatingStream, dims: pipeline.Dimensions, idle_s: float = config.WINDOW_LENGTH_S) -> None:
+    """Stay with a live rating stream until it ends, and write the open windows whenever posts stop for ``idle_s`` seconds."""
+    before = done = None
+    while not query.awaitTermination(idle_s):
+        progress = query.lastProgress
+        now = None if progress is None or query.status["isTriggerActive"] else progress["batchId"]
+        if now is not None and now == before != done:
+            emit_open_windows(spark, layout, dims)
+            done = now
+        before = now
+
+
 def _summed(totals: DataFrame) -> DataFrame:
     return totals.groupBy("window_start", "window_end", "term_id").agg(
         F.sum("score_sum").cast("bigint").alias("score_sum"), F.sum("mentions").cast("bigint").alias("mentions")
@@ -214,12 +254,11 @@ def _final(totals: DataFrame, dims: pipeline.Dimensions) -> DataFrame:
 def final_ratings(spark: SparkSession, layout: RatingStream, dims: pipeline.Dimensions) -> DataFrame:
     """Every window rated so far, closed or still open: the stream's result when its input ends."""
     closed = store.read_batches(spark, layout.totals, TOTALS).where("closed")
-    left_open = store.read_batch_ids(spark, layout.totals, TOTALS, store.batch_ids(spark, layout.totals)[-1:]).where("NOT closed")
-    return _final(closed.union(left_open), dims)
+    return _final(closed.union(_left_open(spark, layout, store.batch_ids(spark, layout.totals)[-1:])), dims)
 
 
 def emitted_feed(spark: SparkSession, layout: RatingStream) -> DataFrame:
-    """The feed records appended so far (closed windows only)."""
+    """The feed records appended so far."""
     return store.read_batches(spark, layout.feed_path, FEED_RECORDS).select(F.lit(layout.feed).alias("feed"), "*")
 
 
@@ -241,12 +280,14 @@ def stream_term_ratings(
     out_dir: str | None = None,
     console: bool = False,
     max_files_per_trigger: int = 64,
+    feed: str = "stream",
 ) -> DataFrame:
     """Run the rating stream over the posts table until it is drained; return every window's rating."""
-    layout = RatingStream(out_dir or new_run_dir(spark, "rating-stream"))
+    layout = RatingStream(out_dir or new_run_dir(spark, "rating-stream"), feed)
     dims = pipeline.load_dimensions(spark, data_dir)
     write_quarantines(dims, layout)
     stream = read_posts(spark, table_path(data_dir, "posts"), stream=True, max_files_per_trigger=max_files_per_trigger)
     q = start_rating_stream(spark, stream, dims, layout, console=console, trigger={"availableNow": True})
     q.awaitTermination()
+    emit_open_windows(spark, layout, dims, console)
     return final_ratings(spark, layout, dims)

@@ -36,6 +36,18 @@ def batch_ids(spark: SparkSession, base: str) -> list[int]:
     return sorted(ids)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder unless it is there, so that a stream can watch it before its first file."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def drop_batch(spark: SparkSession, base: str, batch_id: int) -> None:
+    """Delete a batch's folder. For batches that the caller wrote itself in this run."""
+    p, fs = _fs(spark, f"{base}/batch={batch_id}")
+    fs.delete(p, True)
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int, *partition_by: str) -> None:
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{base}/batch={batch_id}")
 

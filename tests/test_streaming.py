@@ -26,6 +26,7 @@ def _split(table, out_dir, parts, order=None):
     for i, start in enumerate(range(0, n, step)):
         name = os.path.join(out_dir, f"chunk-{i:04d}.parquet")
         pq.write_table(table.take(idx[start : start + step]), name)
+        os.utime(name, (i + 1, i + 1))  # streams read files by age
         names.append(name)
     return names
 
