@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termpulse.llm import byte_bpe, exact_dedup, host_rules, ngram_join, source_mix
-from termpulse.llm.tables import read, written
+from termpulse.llm.tables import in_small_batches, read, written
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
-    return host_rules.accepted(docs)
+    return host_rules.accepted(in_small_batches(docs))
 
 
 def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each group of documents that share most of their five-word shingles."""
-    return ngram_join.one_per_group(docs)
+    return ngram_join.one_per_group(in_small_batches(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with token ids in place of their text."""
-    return byte_bpe.tokenised(docs)
+    return byte_bpe.tokenised(in_small_batches(docs))
 
 
 STAGES = [

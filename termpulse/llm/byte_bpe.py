@@ -20,6 +20,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Most pieces and token pairs that a Python worker remembers.
 MAX_REMEMBERED = 500_000
+#: The same where the worker also holds the ids of whole texts.
+FEW_REMEMBERED = 100_000
 
 
 def default_rank_file() -> str:
@@ -55,7 +58,7 @@ class Memo(dict):
 class BytePairCodec:
     """Encodes text to token ids and ids back to bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remembered: int = MAX_REMEMBERED) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.n_ranks = max(self.tokens) + 1
@@ -68,11 +71,11 @@ class BytePairCodec:
         self.automaton.make_automaton()
         self.joined: dict[tuple[int, int], int] = {}  # two tokens -> the token that they merge into
         self.halves: dict[int, tuple[int, int]] = {}  # a token -> the two that merge into it last
-        self.compatible = Memo(self._compatible)
+        self.compatible = Memo(self._compatible, remembered)
         for rank in sorted(self.tokens):
             self._learn_merge(rank)
         self.compatible.clear()  # answers given while merges were still unknown
-        self.pieces = Memo(self.encode_piece)
+        self.pieces = Memo(self.encode_piece, remembered)
 
     def _longest_prefix(self, token: bytes) -> int | None:
         """The longest other token that begins the given one."""
@@ -148,8 +151,8 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def load_codec(rank_file: str) -> BytePairCodec:
-    return BytePairCodec(read_ranks(rank_file))
+def load_codec(rank_file: str, remembered: int = MAX_REMEMBERED) -> BytePairCodec:
+    return BytePairCodec(read_ranks(rank_file), remembered=remembered)
 
 
 def encode(text: Column, rank_file: str | None = None) -> Column:
@@ -158,9 +161,9 @@ def encode(text: Column, rank_file: str | None = None) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = load_codec(path)
+        codec = load_codec(path, FEW_REMEMBERED)
         for batch in texts:
-            yield pd.Series([codec.encode(t or "") for t in batch])
+            yield pd.Series([np.array(codec.encode(t or ""), "i4") for t in batch], dtype=object)
 
     return ids(text)
 

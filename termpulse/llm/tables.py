@@ -10,6 +10,8 @@ from termpulse.sources.tables import table_path
 
 #: Most rows of a table that is sent whole to every executor.
 BROADCAST_ROWS = 200_000
+#: Most documents handed to a Python worker at once. Spark's own default is meant for short rows.
+BATCH_DOCUMENTS = 1000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +19,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to hand few rows at a time to Python workers, as whole texts take much memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+    return docs
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once: written to the cluster's shared folder and read again.
 
