@@ -209,10 +209,13 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every document without its repeated passages.
 
     A null text is empty. Strings are judged on the texts as given, not on what
-    is left of them. Ids must be unique: of rows with one id, none is earlier.
+    is left of them. Ids should be unique. Rows that share an id keep all their
+    bytes, and no others lose any because of them.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    passages = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("passages"))
+    shared = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    single = docs if shared.isEmpty() else join_counted(docs, shared, "doc_id", "left_anti")
+    passages = repeated_passages(single).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("passages"))
     passages = written(passages, "passages")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -74,6 +74,15 @@ def test_repeated_passages(docs):
         assert (found[i]["n_removed"], found[i]["kept_sha256"]) == (sum(gone), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_rows_that_share_an_id_keep_their_passages(spark):
+    rows = [(1, LONG), (1, LONG), (2, LONG), (3, None), (3, LONG), (4, LONG + " end")]
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = len(LONG)
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in found) == [
+        (1, size, 0), (1, size, 0), (2, size, 0), (3, 0, 0), (3, size, 0), (4, size + 4, size),
+    ]
+
+
 def test_host_rules(spark, docs):
     hosts = ["bad"] * 40 + ["good"] * 40 + [None] * 2
     texts = [LONG if i in (0, 81) or 40 <= i < 80 else "short" for i in range(82)]
