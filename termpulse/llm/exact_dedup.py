@@ -5,17 +5,21 @@ without its white space, the document's id and length, and a locator (file and
 row) of its content. A streaming aggregation reads the log and keeps one state
 entry per digest in RocksDB: how many documents had it and which of them stays,
 with its locator. Digests that were hit more than once are then checked on the
-full texts, and texts that only share a digest are told apart.
+full texts, those of earlier batches through their locators, and texts that only
+share a digest are told apart.
 
 All of it is Spark SQL; no text passes through Python.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termpulse.llm.tables import join_counted, written
 from termpulse.session import new_run_dir
@@ -58,10 +62,20 @@ def _classes(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min(F.struct(*PREFERENCE)).alias("keep"), F.count(F.lit(1)).alias("group_size"))
 
 
-def log_digests(docs: DataFrame, folder: str, id_column: str = "doc_id", text: str = "text", digest=sha256) -> None:
-    """Append a batch of documents, read from files, to the log under ``folder``."""
+def log_digests(docs: DataFrame, folder: str, id_column: str = "doc_id", text: str = "text", digest=sha256) -> int:
+    """Log a batch of documents, read from files, under ``folder``; return the batch's number.
+
+    Rows that are in the log already are left out, so a batch can be given again after a failure.
+    """
+    before = store.batch_ids(docs.sparkSession, f"{folder}/log")
     rows = _located(docs, id_column, text)
-    rows.withColumn("digest", digest(F.col("content"))).drop("content").write.mode("append").parquet(f"{folder}/log")
+    rows = rows.withColumn("digest", digest(F.col("content"))).drop("content")
+    if before:
+        known = docs.sparkSession.read.parquet(f"{folder}/log").select("file", "row")
+        rows = join_counted(rows, known, ["file", "row"], "left_anti").select(rows.columns)
+    batch = max(before, default=-1) + 1
+    store.write_batch(rows, f"{folder}/log", batch)
+    return batch
 
 
 def update_state(spark: SparkSession, folder: str) -> None:
@@ -108,28 +122,59 @@ def exact_duplicates(
     Texts are equal when they are identical without ASCII white space; null
     counts as empty. Of equal texts the longest original stays, then the
     smallest id, then the first row in file order, so of repeated rows one
-    stays. ``docs`` must be read from files. A folder keeps the state for
-    later batches, given together with all earlier ones; without one, a new
-    folder is used.
+    stays. ``docs`` must be read from files and have their texts unchanged.
+
+    A folder keeps the state for later batches: give each call the documents
+    that are new, and it returns the rows of all batches so far, the same as
+    if they had come at once. The files of earlier batches must still be
+    there, as equal digests are checked on their texts. Without a folder, a
+    new one is used.
     """
     spark = docs.sparkSession
     folder = folder or new_run_dir(spark, "exact-dedup")
-    log_digests(docs, folder, id_column, text, digest)
+    batch = log_digests(docs, folder, id_column, text, digest)
     update_state(spark, folder)
     log, classes = spark.read.parquet(f"{folder}/log"), current_classes(spark, folder)
 
     hits = written(classes.where("group_size > 1"), "repeated-digests")
-    contents = _located(docs, id_column, text).withColumn("digest", digest(F.col("content")))
-    bytes_differ = F.min("content") != F.max("content")
-    clashing = join_counted(contents, hits.select("digest"), "digest", "left_semi").groupBy("digest").agg(bytes_differ.alias("clash"))
-    clashing = clashing.where("clash").select("digest").checkpoint()
+    contents = _located(docs, id_column, text).withColumn("digest", digest(F.col("content"))).select("digest", "content")
+    compared = join_counted(contents, hits.select("digest"), "digest", "left_semi")
+    if batch:
+        compared = compared.unionByName(_earlier_contents(log.where(F.col("batch") < batch), compared, text))
+    differing = compared.groupBy("digest").agg((F.min("content") != F.max("content")).alias("clash")).where("clash")
+    store.write_batch(differing.select("digest"), f"{folder}/clashes", batch)
+    clashing = spark.read.parquet(f"{folder}/clashes").select("digest").distinct()
     if clashing.isEmpty():
         return _verdicts(_with_classes(log, hits))
-    mixed = contents.join(clashing, "digest", "left_semi")
+    mixed = _with_content(log.join(clashing, "digest", "left_semi"), text)
     told_apart = mixed.join(_classes(mixed, "digest", "content"), ["digest", "content"]).drop("content")
     return _verdicts(_with_classes(log.join(clashing, "digest", "left_anti"), hits).unionByName(told_apart))
 
 
+def _earlier_contents(earlier: DataFrame, compared: DataFrame, text: str) -> DataFrame:
+    """One text of earlier batches for each digest in ``compared``.
+
+    The first batch with a digest has been checked, and later ones against it, so one text stands for all.
+    """
+    digests = written(compared.select("digest").distinct(), "digests-hit")
+    first = join_counted(earlier, digests, "digest", "left_semi").groupBy("digest").agg(F.min(F.struct("batch", "file", "row")).alias("at"))
+    return _with_content(first.select("digest", "at.file", "at.row"), text).select("digest", "content")
+
+
+def _with_content(logged: DataFrame, text: str) -> DataFrame:
+    """Rows of the log with their normalised texts, read through their locators."""
+    spark = logged.sparkSession
+    logged = written(logged, "texts-to-read")
+    names = [r["file"] for r in logged.select("file").distinct().toLocalIterator()]
+    if not names:
+        return logged.withColumn("content", F.lit(""))
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(name)) for name in names]  # the reader takes patterns
+    docs = spark.read.schema(T.StructType([T.StructField(text, T.StringType())])).parquet(*literal)
+    where = docs.metadataColumn("_metadata")
+    found = docs.select(where["file_path"].alias("file"), where["row_index"].alias("row"), normalised(F.col(text)).alias("content"))
+    return join_counted(found, logged, ["file", "row"]).select(*logged.columns, "content")
+
+
 def _with_classes(log: DataFrame, hits: DataFrame) -> DataFrame:
     """Each document with the one that stays of its class; a class of one needs no lookup."""
     found = join_counted(log, hits, "digest", "left")

@@ -45,6 +45,27 @@ def test_exact_duplicates(docs):
     assert kept.columns == docs.columns and kept.count() == len({plain(t) for t in TEXTS})
 
 
+def test_exact_duplicates_in_batches(spark, tmp_path):
+    batches = [TEXTS[:8], ["a b", "ab ", "xy", None], [LONG + "  ", "yx", "one", "xy"]]
+    tables = []
+    for n, texts in enumerate(batches):
+        path = str(tmp_path / f"part [{n}]" / "documents")  # a name that would be a pattern
+        rows = [(10 * n + i, t) for i, t in enumerate(texts)]
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(2).write.parquet(path)
+        tables.append(spark.read.parquet(path.replace("[", "\\[").replace("]", "\\]")))
+    texts = {10 * n + i: t or "" for n, batch in enumerate(batches) for i, t in enumerate(batch)}
+    equal = {i: [j for j in texts if "".join(texts[j].split()) == "".join(t.split())] for i, t in texts.items()}
+    keep = {i: min(same, key=lambda j: (-len(texts[j]), j)) for i, same in equal.items()}
+    short = F.length("content") < 5  # short texts clash, others don't
+    for table in [*tables, tables[-1]]:  # the last batch comes again, as after a failure
+        rows = exact_dedup.exact_duplicates(
+            table, str(tmp_path / "state"), digest=lambda c: F.when(short, F.length(c).cast("string")).otherwise(F.sha2(c, 256))
+        ).collect()
+    found = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in rows}
+    assert len(rows) == len(texts)
+    assert found == {i: (keep[i], len(equal[i]), keep[i] == i) for i in texts}
+
+
 def test_similar_documents(docs):
     sets = []
     for text in TEXTS:
