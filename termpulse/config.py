@@ -23,7 +23,7 @@ DEFAULT_LANG = "en"
 # shuffle joins, which are slower but unbounded.
 MAX_INLINE_WORDS = 200_000
 MAX_INLINE_SCORE_VALUES = 64
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 # Number of arrival-time ranges (cut at quantiles) used to compute per-row
 # watermarks: each range's rows are sorted in one task.

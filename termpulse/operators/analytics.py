@@ -29,32 +29,19 @@ def score_histogram(scored: DataFrame) -> DataFrame:
     return scored.groupBy("score").agg(F.count("*").alias("posts"))
 
 
-def co_mentions(mentions: DataFrame) -> DataFrame:
+def co_mentions(term_sets: DataFrame) -> DataFrame:
     """Unordered pairs of terms matched by the same post row, with posts and score sums.
 
-    Copies of a post row (equal post_id and received_at) are counted, not
-    listed: per post row the distinct terms are gathered (at most the
-    catalogue's size), identical term sets are merged with their counts, and
-    pairs are generated once per distinct set rather than once per post.
+    ``term_sets`` has the posts counted by the terms they mention (``terms,
+    posts, score_sum``), so pairs are formed once per set, not once per post.
     """
-    per_term = mentions.groupBy("post_id", "received_at", "term_id").agg(
-        F.count("*").alias("copies"), F.first("score").alias("score")
-    )
-    per_post = per_term.groupBy("post_id", "received_at").agg(
-        F.sort_array(F.collect_list("term_id")).alias("terms"),
-        F.first("copies").alias("copies"),
-        F.first("score").alias("score"),
-    ).where(F.size("terms") > 1)
-    per_set = per_post.groupBy("terms").agg(
-        F.sum("copies").alias("posts"), F.sum(F.col("copies") * F.col("score")).alias("score_sum")
-    )
     pairs = F.flatten(
         F.transform(
             "terms",
             lambda a, i: F.transform(F.slice("terms", i + 2, F.size("terms")), lambda b: F.struct(a.alias("a"), b.alias("b"))),
         )
     )
-    exploded = per_set.select(F.explode(pairs).alias("p"), "posts", "score_sum")
+    exploded = term_sets.select(F.explode(pairs).alias("p"), "posts", "score_sum")
     return exploded.groupBy(F.col("p.a").alias("term_a"), F.col("p.b").alias("term_b")).agg(
         F.sum("posts").cast("bigint").alias("posts"), F.sum("score_sum").cast("bigint").alias("score_sum")
     )

@@ -2,7 +2,7 @@
 
 Both are small and of fixed size in practice, but nothing here assumes it:
 each is inlined into a plan (as hashed IN-sets) or broadcast only after a
-bounded collect or a count shows it fits, and a table over the bound takes
+bounded collect or its measured size shows it fits, and a table over the bound takes
 the join-and-regroup path, which shuffles but has no size limit.
 """
 
@@ -17,9 +17,24 @@ from termpulse import config
 from termpulse.functions.text import ASCII_SPACE_CLASS, ASCII_SPACE_RUN
 
 
-def sized_broadcast(df: DataFrame, rows: int, max_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if its counted size is within the bound."""
-    return F.broadcast(df) if rows <= max_rows else df
+def sized_broadcast(df: DataFrame, size: int) -> DataFrame:
+    """Broadcast ``df`` only if its measured size in bytes is within the bound."""
+    return F.broadcast(df) if size <= config.MAX_BROADCAST_BYTES else df
+
+
+def row_bytes(df: DataFrame) -> F.Column:
+    """About how many bytes a row takes in memory: the bytes of its strings and 16 for every value."""
+    size = F.lit(16 * len(df.columns)).cast("bigint")
+    for name, kind in df.dtypes:
+        if kind == "string":
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind == "array<string>":
+            size += F.coalesce(F.octet_length(F.array_join(name, "")) + 16 * F.size(name), F.lit(0))
+    return size
+
+
+def measured_bytes(df: DataFrame) -> int:
+    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
 
 
 @dataclass
@@ -39,12 +54,12 @@ class Catalogue:
     terms: DataFrame
     words: DataFrame
     phrases: DataFrame
-    word_rows: int
-    phrase_rows: int
+    word_bytes: int
+    phrase_bytes: int
     synonym_set: list[str] | None
     phrase_set: list[str] | None
     max_words: int
-    term_rows: int = 0
+    term_bytes: int = 0
 
     @classmethod
     def build(cls, terms: DataFrame) -> "Catalogue":
@@ -63,36 +78,35 @@ class Catalogue:
         phrases = per_term.select(
             F.explode("phrase_syns").alias("synonym"), "term_id", F.col("phrase_syns").alias("term_synonyms")
         ).withColumn("words", F.size(F.split("synonym", " ")))
-        word_set, word_rows, _ = _bounded_keys(words)
-        phrase_set, phrase_rows, max_words = _bounded_keys(phrases)
-        term_rows = terms.count()
-        return cls(terms, words, phrases, word_rows, phrase_rows, word_set, phrase_set, max_words, term_rows)
+        word_set, word_bytes, _ = _bounded_keys(words)
+        phrase_set, phrase_bytes, max_words = _bounded_keys(phrases)
+        return cls(terms, words, phrases, word_bytes, phrase_bytes, word_set, phrase_set, max_words, measured_bytes(terms))
 
     def broadcast_terms(self, *cols: str) -> DataFrame:
-        """The terms (selected columns), broadcast when their counted size allows."""
+        """The terms (selected columns), broadcast when their size allows."""
         t = self.terms.select(*cols) if cols else self.terms
-        return sized_broadcast(t, self.term_rows)
+        return sized_broadcast(t, self.term_bytes)
 
     def match_table(self, phrases: bool = False) -> DataFrame:
         """The broadcast side of the match join: synonym, term_id, term_synonyms."""
         if phrases:
-            return sized_broadcast(self.phrases.drop("words"), self.phrase_rows)
-        return sized_broadcast(self.words, self.word_rows)
+            return sized_broadcast(self.phrases.drop("words"), self.phrase_bytes)
+        return sized_broadcast(self.words, self.word_bytes)
 
 
 def _bounded_keys(table: DataFrame) -> tuple[list[str] | None, int, int]:
-    """(distinct synonyms or None if over the bound, row count, largest word count).
+    """(distinct synonyms or None if over the bound, bytes of the table, largest word count).
 
     One bounded collect: at most MAX_INLINE_WORDS + 1 distinct synonyms reach the driver.
     """
     bound = config.MAX_INLINE_WORDS
-    counted = table.groupBy("synonym").agg(F.count("*").alias("n"))
+    counted = table.groupBy("synonym").agg(F.sum(row_bytes(table)).alias("size"))
     rows = counted.limit(bound + 1).collect()
     if len(rows) <= bound:
         keys = sorted(r["synonym"] for r in rows)
-        return keys, sum(r["n"] for r in rows), max((len(k.split(" ")) for k in keys), default=0)
-    stats = table.agg(F.count("*").alias("rows"), F.max(F.size(F.split("synonym", " "))).alias("w")).first()
-    return None, int(stats["rows"]), int(stats["w"] or 0)
+        return keys, sum(r["size"] for r in rows), max((len(k.split(" ")) for k in keys), default=0)
+    stats = table.agg(F.sum(row_bytes(table)).alias("size"), F.max(F.size(F.split("synonym", " "))).alias("w")).first()
+    return None, int(stats["size"] or 0), int(stats["w"] or 0)
 
 
 @dataclass
@@ -106,7 +120,7 @@ class Lexicon:
 
     words: DataFrame
     groups: list[tuple[int, list[str]]] | None
-    _rows: int | None = None
+    _bytes: int | None = None
 
     @classmethod
     def build(cls, words: DataFrame) -> "Lexicon":
@@ -122,11 +136,7 @@ class Lexicon:
             groups = sorted((v, sorted(ws)) for v, ws in by_value.items())
         return cls(words.select("word", "score"), groups)
 
-    @property
-    def rows(self) -> int:
-        if self._rows is None:
-            self._rows = self.words.count()
-        return self._rows
-
     def broadcast_words(self) -> DataFrame:
-        return sized_broadcast(self.words, self.rows)
+        if self._bytes is None:
+            self._bytes = measured_bytes(self.words)
+        return sized_broadcast(self.words, self._bytes)

@@ -275,23 +275,20 @@ def post_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage, from raw posts to mentions, in one result row."""
-    d = dims(spark, data_dir)
     p = posts(spark, data_dir)
-    prepared = pipeline.prepare(p, config.DEFAULT_LANG)
-    scored = add_scores(pipeline.matched_posts(prepared, d.catalogue), d.lexicon)
     post_level = p.agg(
         F.count("*").alias("input_rows"), F.count_if(F.col("lang") == F.lit(config.DEFAULT_LANG)).alias("english_rows")
     )
-    prepared_level = prepared.agg(F.count("*").alias("nonempty_rows"))
-    matched_level = scored.agg(
-        F.count("*").alias("matched_rows"),
-        F.count_if(F.col("score") > 0).alias("positive_rows"),
-        F.count_if(F.col("score") < 0).alias("negative_rows"),
+    prepared_level = drop_empty_rows(p).agg(F.count("*").alias("nonempty_rows"))
+    matched_level = pipeline.term_sets(p, dims(spark, data_dir)).agg(
+        F.sum("posts").alias("matched_rows"),
+        F.sum(F.col("posts") * F.size("terms")).alias("mention_rows"),
+        F.sum("positive").alias("positive_rows"),
+        F.sum("negative").alias("negative_rows"),
     )
-    mention_level = mentions(spark, data_dir).agg(F.count("*").alias("mention_rows"))
     cols = ["input_rows", "english_rows", "nonempty_rows", "matched_rows", "mention_rows", "positive_rows", "negative_rows"]
     u = post_level
-    for level in (prepared_level, matched_level, mention_level):
+    for level in (prepared_level, matched_level):
         u = u.unionByName(level, allowMissingColumns=True)
     return u.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
@@ -430,10 +427,13 @@ def console_window_ratings(spark: SparkSession, data_dir: str, echo: bool = True
 
     The lines are also printed, untruncated, in window order, unless ``echo``
     is off: they stream to the driver one partition at a time, so it never
-    holds all of them.
+    holds all of them. For that they are first written to the shared folder.
     """
     lines = console_lines(rated_windows(spark, data_dir))
     if echo:
+        path = new_run_dir(spark, "console-lines")
+        lines.write.parquet(path)
+        lines = spark.read.parquet(path)
         for row in lines.orderBy("window_end", "term_id").toLocalIterator():
             print(row["line"], flush=True)
     return lines
@@ -468,7 +468,7 @@ def current_best_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of terms mentioned by the same post rows, with counts and score sums."""
-    return analytics.co_mentions(mentions(spark, data_dir))
+    return analytics.co_mentions(pipeline.term_sets(posts(spark, data_dir), dims(spark, data_dir)))
 
 
 def term_mention_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, with_lexicon: bool = Tru
     modification time or size) is parsed again.
     """
     key = (
-        id(spark.sparkContext._jsc),
+        spark.sparkContext.applicationId,
         _file_stamp(spark, table_path(data_dir, "term_lines")),
         _file_stamp(spark, table_path(data_dir, "lexicon_lines")),
         keep,
@@ -148,6 +148,27 @@ def full_mentions(
     return matching.explode_terms(extend(scored) if extend else scored, dims.catalogue, options.phrases)
 
 
+def term_sets(posts: DataFrame, dims: Dimensions) -> DataFrame:
+    """How many posts mention exactly the same terms, and how they score.
+
+    Columns: terms (sorted), posts, positive, negative, score_sum. Posts are
+    counted by their matching words before any term is looked up, so they are
+    read once and never regrouped by post. Equal sets of terms can come from
+    several sets of words, each with a row of its own.
+    """
+    scored = lexicon_scorer(dims.lexicon)(matched_posts(prepare(posts), dims.catalogue))
+    by_words = scored.groupBy(F.sort_array("_cand").alias("_cand")).agg(
+        F.count("*").alias("posts"),
+        F.count_if(F.col("score") > 0).alias("positive"),
+        F.count_if(F.col("score") < 0).alias("negative"),
+        F.sum("score").alias("score_sum"),
+    )
+    totals = F.struct("posts", "positive", "negative", "score_sum").alias("totals")
+    per_term = matching.explode_terms(by_words.select("_cand", F.col("_cand").alias("words"), totals), dims.catalogue)
+    per_set = per_term.groupBy("words").agg(F.sort_array(F.collect_list("term_id")).alias("terms"), F.first("totals").alias("totals"))
+    return per_set.select("terms", "totals.*")
+
+
 def enrich(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Attach display_name and image_url after aggregation (a broadcast join on term_id)."""
     return rows.join(catalogue.broadcast_terms("term_id", "display_name", "image_url"), "term_id", "left")

@@ -2,13 +2,14 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from termpulse.operators import analytics
 from termpulse.operators import model as model_ops
 from termpulse.plans import jobs, pipeline
 
-from .helpers import dimensions, posts
+from .helpers import LEXICON_LINES, TERM_LINES, dimensions, lines, posts
 
 
 def test_longest_sentence_rules(spark):
@@ -95,5 +96,29 @@ def test_co_mentions_count_copies(spark):
     dims = dimensions(spark)
     # Made-up posts; the first is delivered twice.
     p = posts(spark, [(1, 1, "kiwi melon bad"), (1, 1, "kiwi melon bad"), (2, 2, "kiwi melon watermelon good")])
-    got = sorted(tuple(r) for r in analytics.co_mentions(pipeline.mentions(p, dims)).collect())
+    got = sorted(tuple(r) for r in analytics.co_mentions(pipeline.term_sets(p, dims)).collect())
     assert got == [("kiwi", "melon", 3, -3), ("kiwi", "watermelon", 1, 3), ("melon", "watermelon", 1, 3)]
+
+
+def test_posts_score_by_the_class_of_their_longest_sentence(spark, scratch):
+    # Made-up labelled sentences and posts; the short sentences hold only lexicon words of the other sign.
+    texts = {0: "awful dreadful thing", 2: "plain table", 4: "superb great stuff"}
+    labelled = [(5 * i + k + 1, text, label) for i in range(6) for k, (label, text) in enumerate(texts.items())]
+    told = [(1, 1, "kiwi superb great stuff. bad"), (2, 2, "kiwi awful dreadful thing. good nice"), (3, 3, "kiwi plain table"), (4, 4, "superb")]
+    tables = {
+        "posts": posts(spark, told),
+        "term_lines": lines(spark, TERM_LINES),
+        "lexicon_lines": lines(spark, LEXICON_LINES),
+        "labeled_sentences": spark.createDataFrame(labelled, "sentence_id long, text string, label int"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    scores = lambda df: {r.post_id: r.score for r in df.collect()}
+    assert scores(jobs.model_score(spark, scratch)) == {1: 2, 2: -2, 3: 0, 4: 2}
+    assert scores(jobs.score_posts(spark, scratch, scorer="model")) == {1: 2, 2: -2, 3: 0}
+    assert scores(jobs.score_posts(spark, scratch)) == {1: -3, 2: -1, 3: 0}
+    assert {r.score_sum for r in jobs.model_term_ratings(spark, scratch).where("mentions = 3").collect()} == {0}
+    with pytest.raises(ValueError):
+        jobs.score_posts(spark, scratch, scorer="other")
+    funnel = jobs.filter_funnel_counts(spark, scratch).first()
+    assert tuple(funnel) == (4, 4, 4, 3, 3, 0, 2)
