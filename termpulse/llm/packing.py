@@ -17,10 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termpulse.llm.byte_bpe import PATTERN, default_rank_file, read_ranks
+from termpulse.llm.folders import file_system
 
 #: Tokens in a packed row.
 ROW_LENGTH = 2048
@@ -156,3 +158,37 @@ def packed_tokens(
             yield rows()
 
     return docs.select(F.col(id_column).cast("long"), F.col(text)).mapInArrow(packed, schema)
+
+
+def write_matrices(packed: DataFrame, folder: str) -> DataFrame:
+    """Write packed rows as matrix files under a new ``folder`` that all executors share; return their index.
+
+    A file holds nothing but little-endian 32-bit ids, ``row_length`` of them a
+    row, so it can be mapped into memory as a matrix. The index has the other
+    columns of the rows, with ``file`` and ``row`` in it. A task writes under
+    the name of its attempt and renames the file at the end, so one that runs
+    again replaces its own file.
+    """
+    schema = "file string, row long, " + PACKED.partition(", ")[2]
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, path = file_system(folder)
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():06d}.ids"
+        attempt = f"{path}/.{name}.{task.taskAttemptId()}"
+        written = 0
+        with fs.open_output_stream(attempt) as out:
+            for batch in batches:
+                for ids in batch.column("ids"):
+                    out.write(ids.as_buffer())
+                rows = pa.array(range(written, written + batch.num_rows), pa.int64())
+                written += batch.num_rows
+                files = pa.array([name] * batch.num_rows, pa.string())
+                yield pa.RecordBatch.from_arrays([files, rows, *map(batch.column, names[2:])], names)
+        fs.move(attempt, f"{path}/{name}")
+
+    fs, path = file_system(folder)
+    fs.create_dir(path, recursive=True)
+    packed.mapInArrow(write, schema).write.parquet(f"{folder}/index")
+    return packed.sparkSession.read.parquet(f"{folder}/index")

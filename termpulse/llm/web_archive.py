@@ -17,15 +17,15 @@ import hashlib
 import posixpath
 import struct
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs as filesystems
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termpulse.llm.folders import file_system
 from termpulse.llm.tables import join_counted, written
 from termpulse.session import new_run_dir
 
@@ -152,13 +152,6 @@ def read_archive(content: bytes) -> Iterator[tuple[int, int, bytes]]:
         yield start, at - start, b"".join(parts)
 
 
-def _file_system(folder: str) -> tuple[filesystems.FileSystem, str]:
-    where = urlsplit(folder)
-    if where.scheme in ("", "file"):
-        return filesystems.LocalFileSystem(), where.path
-    return filesystems.FileSystem.from_uri(folder)
-
-
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> None:
     """Archive every page (``page_id, url, html``) under ``folder``, which all executors must share.
 
@@ -166,7 +159,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
     ``MIN_REVISIT_BYTES``, the one with the smallest id is archived in full and
     the others as revisits. Rows that repeat a page are written as often.
     """
-    fs, path = _file_system(folder)
+    fs, path = file_system(folder)
     fs.create_dir(path, recursive=True)
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
@@ -183,7 +176,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = _file_system(folder)
+        fs, path = file_system(folder)
         task = TaskContext.get()
         pages_ = (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
         records = (record(i, url, text.encode(), digest, first, date) for i, url, text, digest, first in pages_)
