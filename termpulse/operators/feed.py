@@ -7,8 +7,10 @@ ordered by name. Windows without mentions give no record.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,27 @@ def console_lines(ratings: DataFrame) -> DataFrame:
     return ratings.select("window_end", "term_id", result_json_line().alias("line"))
 
 
+def print_lines(lines: DataFrame) -> None:
+    """Print console lines to standard output, untruncated, in window order.
+
+    The lines stream to the driver one partition at a time, so it never holds
+    all of them. Tasks compress them first: lines repeat keys, names and image
+    addresses, so little of their size is sent.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 9)
+        for batch in batches:
+            if batch.num_rows:
+                text = b"\n".join(batch.column(0).to_pylist())
+                yield pa.record_batch([pa.array([codec.compress(text, asbytes=True)], pa.binary())], ["packed"])
+
+    ordered = lines.orderBy("window_end", "term_id").select(F.col("line").cast("binary"))
+    for row in ordered.mapInArrow(pack, "packed binary").toLocalIterator():
+        with pa.input_stream(pa.py_buffer(row["packed"]), compression="zstd") as text:
+            print(text.read().decode(), flush=True)
+
+
 def feed_records(ratings: DataFrame, feed: str | None = None) -> DataFrame:
     """One record per window: (feed,) seq, emitted_at, payload.
 

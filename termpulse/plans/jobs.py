@@ -22,7 +22,7 @@ from termpulse.functions import text as text_fns
 from termpulse.functions.text import ASCII_SPACE_CLASS, fold_case
 from termpulse.operators import analytics, leaderboard, matching
 from termpulse.operators import model as model_ops
-from termpulse.operators.feed import console_lines, feed_records, result_objects, write_feed
+from termpulse.operators.feed import console_lines, feed_records, print_lines, result_objects, write_feed
 from termpulse.operators.filters import drop_empty as drop_empty_rows
 from termpulse.operators.filters import filter_language as filter_language_rows
 from termpulse.operators.filters import keyword_filter
@@ -426,16 +426,14 @@ def console_window_ratings(spark: SparkSession, data_dir: str, echo: bool = True
     """Each window rating as a one-element JSON array line, the console form.
 
     The lines are also printed, untruncated, in window order, unless ``echo``
-    is off: they stream to the driver one partition at a time, so it never
-    holds all of them. For that they are first written to the shared folder.
+    is off. For that they are first written to the shared folder.
     """
     lines = console_lines(rated_windows(spark, data_dir))
     if echo:
         path = new_run_dir(spark, "console-lines")
         lines.write.parquet(path)
         lines = spark.read.parquet(path)
-        for row in lines.orderBy("window_end", "term_id").toLocalIterator():
-            print(row["line"], flush=True)
+        print_lines(lines)
     return lines
 
 

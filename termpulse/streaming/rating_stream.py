@@ -49,7 +49,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termpulse import config
 from termpulse.config import MatchOptions, WindowSpec
-from termpulse.operators.feed import console_lines, feed_records
+from termpulse.operators.feed import console_lines, feed_records, print_lines
 from termpulse.operators.windows import arrival_cuts, on_time, window_totals, with_rating
 from termpulse.plans import pipeline
 from termpulse.session import new_run_dir
@@ -210,8 +210,7 @@ def _emit(spark: SparkSession, layout: RatingStream, ratings: DataFrame, batch_i
     if not console:
         store.write_batch(feed_records(ratings), layout.feed_path, batch_id)
         return
-    for row in console_lines(ratings).orderBy("window_end", "term_id").toLocalIterator():
-        print(row["line"], flush=True)
+    print_lines(console_lines(ratings))
 
 
 def _left_open(spark: SparkSession, layout: RatingStream, last: list[int]) -> DataFrame:

@@ -5,8 +5,9 @@ import json
 from pyspark.sql import functions as F
 
 from termpulse.operators.windows import window_totals, with_rating
-from termpulse.operators.feed import write_feed
+from termpulse.operators.feed import console_lines, print_lines, write_feed
 from termpulse.plans import jobs, pipeline
+from termpulse.streaming import rating_stream
 
 from .compare import rows_of_spark
 
@@ -93,6 +94,38 @@ def test_console_lines_print_untruncated(spark, data_dir, capsys):
     assert sorted(printed) == sorted(r.line for r in lines.collect())
 
 
+def test_console_lines_reach_the_driver_compressed(spark, capsys, monkeypatch):
+    sent = []
+    frame = type(spark.range(1))
+    stream = frame.toLocalIterator
+
+    def watched(df, *args, **kwargs):
+        for row in stream(df, *args, **kwargs):
+            sent.append(sum(len(v) for v in row if isinstance(v, (str, bytes, bytearray))))
+            yield row
+
+    monkeypatch.setattr(frame, "toLocalIterator", watched)
+    ratings = spark.range(20_000).selectExpr(
+        "timestamp_seconds(8 * (id div 20)) AS window_end",
+        "format_string('t%02d', id % 20) AS term_id",
+        "concat('Größe \\n \"', id % 20, '\"') AS display_name",
+        "concat('https://img.example.net/', id % 20, '.png') AS image_url",
+        "1 / (1 + exp(-sin(id))) AS rating",
+        "id % 7 AS mentions",
+    )
+    lines = console_lines(ratings)
+    want = [r.line for r in lines.orderBy("window_end", "term_id").collect()]
+    print_lines(lines.repartition(5))
+    assert capsys.readouterr().out.splitlines() == want
+    assert 0 < sum(sent) < sum(map(len, want)) / 4
+
+
+def test_rating_stream_prints_every_window(spark, data_dir, capsys):
+    ratings = rating_stream.stream_term_ratings(spark, data_dir, console=True)
+    printed = [x for x in capsys.readouterr().out.splitlines() if x.startswith("[{")]
+    assert sorted(printed) == sorted(r.line for r in console_lines(ratings).collect())
+
+
 def test_upsert_twice_changes_nothing(spark, data_dir, scratch):
     cols = ["feed", "term_id", "rating", "mentions", "change", "last_seq", "last_update"]
     first = rows_of_spark(jobs.upsert_leaderboard_state(spark, data_dir, state_dir=scratch), cols)
